@@ -19,8 +19,9 @@ def write_documents(documents: DataFrame, root: str, folders: Sequence[str]) ->
     are clustered by folder first so each folder gets one file, and only the
     folders present are replaced (dynamic partition overwrite).
     """
+    n = max(1, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     (
-        documents.repartition(*folders)
+        documents.repartition(n, *folders)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*folders)
@@ -35,7 +36,14 @@ def write_csv(df: DataFrame, path: str, mode: str, header: bool = False) -> None
     keep what is there), 'ignore' (do nothing if the folder exists) and
     'error' (raise if it exists).
     """
-    df.write.mode(mode).option("header", header).option("emptyValue", "").csv(path)
+    (
+        df.write.mode(mode)
+        .option("header", header)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
