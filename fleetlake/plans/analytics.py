@@ -47,7 +47,7 @@ def hourly_weather(weather: DataFrame) -> DataFrame:
 
 
 def hourly_delay_with_temperature(positions: DataFrame, weather: DataFrame) -> DataFrame:
-    obs = observations(positions)
+    obs = observations(positions, [])
     per_hour = obs.groupBy(hour_start(F.col("event_timestamp")).alias("hour_start")).agg(
         F.count("is_delayed").alias("observations"),
         F.count(F.when(F.col("is_delayed"), F.lit(1))).alias("delayed"),
@@ -63,7 +63,7 @@ def hourly_delay_with_temperature(positions: DataFrame, weather: DataFrame) -> D
 
 def delay_episode_lengths(positions: DataFrame) -> DataFrame:
     """Each maximal run of delayed observations, from its first one to the observation showing it clear."""
-    obs = observations(positions).select("vehicle_id", "event_timestamp", "is_delayed")
+    obs = observations(positions, []).select("vehicle_id", "event_timestamp", "is_delayed")
     series = with_neighbours(obs, ["vehicle_id"], "event_timestamp", ["is_delayed"], previous=True, following=True)
     delayed = F.coalesce(F.col("is_delayed"), F.lit(False))
     starts = delayed & ~F.coalesce(F.col("previous_is_delayed"), F.lit(False))
@@ -82,7 +82,7 @@ def delay_episode_lengths(positions: DataFrame) -> DataFrame:
 
 
 def route_daily_delay_rate(positions: DataFrame) -> DataFrame:
-    obs = observations(positions)
+    obs = observations(positions, [])
     daily = obs.groupBy("route", F.to_date("event_timestamp").alias("feed_date")).agg(
         F.count(F.lit(1)).alias("observations"),
         F.count("is_delayed").alias("flagged"),
@@ -118,7 +118,7 @@ def approx_distinct_vehicles_per_route_day(positions: DataFrame, rsd: float = DI
 
 def observation_gaps(positions: DataFrame) -> DataFrame:
     """Seconds since the vehicle's previous observation, under the observation's own route."""
-    obs = observations(positions.filter(F.col("vehicle_id").isNotNull())).select(
+    obs = observations(positions.filter(F.col("vehicle_id").isNotNull()), []).select(
         "vehicle_id", "route", "event_timestamp"
     )
     series = with_neighbours(obs, ["vehicle_id"], "event_timestamp", [])

@@ -31,9 +31,17 @@ MEDIUM_GAP_SECONDS = 3600
 DURATION_CATEGORIES = ["Short", "Medium", "Long"]
 
 
-def observations(positions: DataFrame) -> DataFrame:
-    """One row per (vehicle_id, event_timestamp), all position columns kept."""
-    return least_per_key(positions.select(*POSITION_COLUMNS), POSITION_KEY, OBSERVATION_ORDER)
+def observations(positions: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (vehicle_id, event_timestamp).
+
+    ``columns`` narrows the result (the key and the ordering columns are always
+    read); models that do not need the derived time parts leave them out, so
+    the de-duplication shuffle moves fewer bytes.
+    """
+    keep = POSITION_COLUMNS if columns is None else [
+        c for c in POSITION_COLUMNS if c in set(columns) | set(POSITION_KEY) | set(OBSERVATION_ORDER)
+    ]
+    return least_per_key(positions.select(*keep), POSITION_KEY, OBSERVATION_ORDER)
 
 
 def delay_transitions(positions: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def delay_transitions(positions: DataFrame) -> DataFrame:
     Columns: vehicle_id, current_state, previous_state, curr_timestamp,
     previous_timestamp, delay_duration_seconds.
     """
-    obs = observations(positions).select("vehicle_id", "event_timestamp", "is_delayed")
+    obs = observations(positions, []).select("vehicle_id", "event_timestamp", "is_delayed")
     series = with_neighbours(obs, ["vehicle_id"], "event_timestamp", ["is_delayed"])
     changed = (
         F.col("is_delayed").isNotNull()
