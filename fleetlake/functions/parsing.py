@@ -1,7 +1,7 @@
 """Strict text-to-value parsing that yields NULL instead of failing under ANSI mode.
 
 The feed delivers every number and time as text. Spark's own casts are more
-lenient than the feed contract (they accept exponents, ``Infinity`` or a
+lenient than the feed formats allow (they accept exponents, ``Infinity`` or a
 fractional part on integers), so each parser first checks the exact shape
 with a regular expression and only then casts with ``try_cast``.
 """

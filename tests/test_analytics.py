@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import analytics
-from fleetlake.plans.reference_sql import reference_sql
+from fleetlake.plans.expected_sql import expected_sql
 from fleetlake.schemas import POSITIONS_SCHEMA
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -16,12 +16,12 @@ EXACT = [
 
 @pytest.mark.parametrize("name", EXACT)
 def test_analytics_against_sql(spark, odd, name):
-    assert_same_rows(getattr(analytics, f"{name}_job")(spark, odd), reference_sql(name), odd)
+    assert_same_rows(getattr(analytics, f"{name}_job")(spark, odd), expected_sql(name), odd)
 
 
 @pytest.mark.parametrize("name", ["delay_episode_lengths", "late_row_lag_report"])
 def test_analytics_sf001(spark, sf001, name):
-    assert_same_rows(getattr(analytics, f"{name}_job")(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(getattr(analytics, f"{name}_job")(spark, sf001), expected_sql(name), sf001)
 
 
 def test_episode_edges(spark):

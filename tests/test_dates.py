@@ -1,13 +1,13 @@
 import pytest
 
 from fleetlake.plans import dates
-from fleetlake.plans.reference_sql import reference_sql
+from fleetlake.plans.expected_sql import expected_sql
 from tests.oracle import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["current_date_column", "date_shift", "date_difference", "date_to_text"])
 def test_dates_against_sql(spark, odd, name):
-    assert_same_rows(getattr(dates, f"{name}_job")(spark, odd), reference_sql(name), odd)
+    assert_same_rows(getattr(dates, f"{name}_job")(spark, odd), expected_sql(name), odd)
 
 
 def test_month_ends(spark):

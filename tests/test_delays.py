@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import delays
-from fleetlake.plans.reference_sql import reference_sql
+from fleetlake.plans.expected_sql import expected_sql
 from fleetlake.schemas import POSITIONS_SCHEMA
 from tests.oracle import assert_same_rows
 
@@ -85,12 +85,12 @@ def test_single_window_shuffle_for_transitions(edge_positions):
 )
 def test_against_sql(spark, sf001, name):
     job = getattr(delays, f"{name}_job")
-    assert_same_rows(job(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(job(spark, sf001), expected_sql(name), sf001)
 
 
 def test_build_delay_marts(spark, odd):
     out = delays.build_delay_marts_job(spark, odd)
-    assert_same_rows(out, reference_sql("build_delay_marts"), odd)
+    assert_same_rows(out, expected_sql("build_delay_marts"), odd)
     assert {t.name for t in spark.catalog.listTables()} >= {
         "fct_vehicle_delay_counts", "fct_vehicle_delay_durations", "stg_vehicle_positions",
         "int_vehicle_delay_events",

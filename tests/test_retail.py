@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import retail
-from fleetlake.plans.reference_sql import reference_sql
+from fleetlake.plans.expected_sql import expected_sql
 from tests.oracle import assert_same_rows
 
 NAMES = [
@@ -20,13 +20,13 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_retail_against_sql(spark, odd, name):
     job = getattr(retail, f"{name}_job")
-    assert_same_rows(job(spark, odd), reference_sql(name), odd)
+    assert_same_rows(job(spark, odd), expected_sql(name), odd)
 
 
 @pytest.mark.parametrize("name", ["window_row_number", "running_sum_rows", "window_rank", "sort_multi"])
 def test_global_windows_at_sf001(spark, sf001, name):
     job = getattr(retail, f"{name}_job")
-    assert_same_rows(job(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(job(spark, sf001), expected_sql(name), sf001)
 
 
 def test_global_window_has_no_single_partition_exchange_over_rows(spark, sf001):

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import feeds, quality, routes
-from fleetlake.plans.reference_sql import reference_sql
+from fleetlake.plans.expected_sql import expected_sql
 from tests.oracle import assert_same_rows
 
 ROUTE_JOBS = [
@@ -18,23 +18,23 @@ FEED_JOBS = [
 
 @pytest.mark.parametrize("name", ROUTE_JOBS)
 def test_route_jobs(spark, odd, name):
-    assert_same_rows(getattr(routes, f"{name}_job")(spark, odd), reference_sql(name), odd)
+    assert_same_rows(getattr(routes, f"{name}_job")(spark, odd), expected_sql(name), odd)
 
 
 @pytest.mark.parametrize("name", FEED_JOBS)
 def test_feed_jobs(spark, odd, name):
-    assert_same_rows(getattr(feeds, f"{name}_job")(spark, odd), reference_sql(name), odd)
+    assert_same_rows(getattr(feeds, f"{name}_job")(spark, odd), expected_sql(name), odd)
 
 
 @pytest.mark.parametrize("name", ["flatten_vehicles", "pending_slots", "touched_hours"])
 def test_feed_jobs_sf001(spark, sf001, name):
-    assert_same_rows(getattr(feeds, f"{name}_job")(spark, sf001), reference_sql(name), sf001)
+    assert_same_rows(getattr(feeds, f"{name}_job")(spark, sf001), expected_sql(name), sf001)
 
 
 def test_quality_tests(spark, odd):
     out = quality.run_quality_tests_job(spark, odd)
     assert out.count() == 12
-    assert_same_rows(out, reference_sql("run_quality_tests"), odd)
+    assert_same_rows(out, expected_sql("run_quality_tests"), odd)
 
 
 def test_view_name_taken_is_an_error(spark, odd):
