@@ -106,3 +106,22 @@ def test_landed_keys_and_relanding(spark, pipeline_paths):
 def test_jdbc_ready_drops_intervals(spark):
     df = spark.range(1).select(F.expr("INTERVAL '5' MINUTE").alias("gap"), F.lit("x").alias("route"))
     assert jdbc_ready(df).columns == ["route"]
+
+
+def test_stream_ingest_restart_skips_processed_files(spark, pipeline_paths, tmp_path):
+    from fleetlake.streaming.ingest import ingest_stream
+
+    root = pipeline_paths
+    checkpoint = str(tmp_path / "stream-checkpoint")
+    args = (spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine", checkpoint)
+    ingest_stream(*args)
+    first = read_store(spark, f"{root}/store").count()
+    assert read_ledger(spark, f"{root}/ledger").count() == 4
+    # a made-up poll of a new batch lands after the first run
+    later = (10, "b5", dt.datetime(2026, 3, 2, 17, 5, tzinfo=dt.timezone.utc),
+             {"vehicle": [_vehicle("9", "20260302 11:00", "20")], "error": None})
+    land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([later], RESPONSES)), f"{root}/raw")
+    ingest_stream(*args)
+    assert read_store(spark, f"{root}/store").count() == first + 1
+    assert read_ledger(spark, f"{root}/ledger").count() == 5
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1
