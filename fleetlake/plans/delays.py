@@ -14,6 +14,8 @@ length of the delay; ``delay_episode_lengths`` in ``analytics`` measures that.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,4 +182,11 @@ def delay_duration_buckets_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_delay_marts_job(spark: SparkSession, tables: str) -> DataFrame:
-    return build_delay_marts(spark, positions_table(spark, tables))
+    """Marts saved in a database of their own for this run, so reruns never meet an old table folder."""
+    database = f"fleetlake_marts_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return build_delay_marts(
+        spark, positions_table(spark, tables),
+        counts_table=f"{database}.fct_vehicle_delay_counts",
+        buckets_table=f"{database}.fct_vehicle_delay_durations",
+    )

@@ -91,9 +91,10 @@ def test_against_sql(spark, sf001, name):
 def test_build_delay_marts(spark, odd):
     out = delays.build_delay_marts_job(spark, odd)
     assert_same_rows(out, expected_sql("build_delay_marts"), odd)
-    assert {t.name for t in spark.catalog.listTables()} >= {
-        "fct_vehicle_delay_counts", "fct_vehicle_delay_durations", "stg_vehicle_positions",
-        "int_vehicle_delay_events",
-    }
+    names = {t.name for t in spark.catalog.listTables()}
+    assert {"stg_vehicle_positions", "int_vehicle_delay_events"} <= names
+    databases = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("fleetlake_marts_")]
+    saved = {t.name for d in databases for t in spark.catalog.listTables(d)}
+    assert {"fct_vehicle_delay_counts", "fct_vehicle_delay_durations"} <= saved
     by_mart = {r.mart: r.total for r in out.groupBy("mart").agg(F.sum("n").alias("total")).collect()}
     assert by_mart["recovery_counts"] == by_mart["delay_duration_buckets"]
