@@ -44,3 +44,17 @@ def ntz_minutes(clock: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later`` (BIGINT), NULL if either is NULL."""
     return F.timestamp_diff("SECOND", earlier, later)
+
+
+def ntz_text(clock: Column, with_time: bool = True) -> Column:
+    """'yyyy-MM-ddTHH:mm' (or 'yyyy-MM-dd') of a zone-less time or a date.
+
+    Built from the date parts, which Spark reads without any zone; formatting
+    functions would first cast the value through the session time zone and
+    move times that fall in a skipped daylight-saving hour.
+    """
+    if not with_time:
+        return F.format_string("%04d-%02d-%02d", F.year(clock), F.month(clock), F.dayofmonth(clock))
+    return F.format_string(
+        "%04d-%02d-%02dT%02d:%02d", F.year(clock), F.month(clock), F.dayofmonth(clock), F.hour(clock), F.minute(clock)
+    )

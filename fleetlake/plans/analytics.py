@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.clock import local_wall_clock_minutes, ntz_minutes, seconds_between
+from fleetlake.functions.clock import local_wall_clock_minutes, ntz_minutes, ntz_text, seconds_between
 from fleetlake.functions.parsing import feed_time
 from fleetlake.operators.dedup import top_per_key
 from fleetlake.operators.series import with_neighbours
@@ -52,7 +52,7 @@ def hourly_delay_with_temperature(positions: DataFrame, weather: DataFrame) -> D
         F.count("is_delayed").alias("observations"),
         F.count(F.when(F.col("is_delayed"), F.lit(1))).alias("delayed"),
     )
-    per_hour = per_hour.withColumn("hour_text", F.date_format("hour_start", "yyyy-MM-dd'T'HH:mm"))
+    per_hour = per_hour.withColumn("hour_text", ntz_text(F.col("hour_start")))
     joined = per_hour.join(hourly_weather(weather), "hour_text", "left")
     return joined.select(
         "hour_start", "observations", "delayed",

@@ -36,7 +36,8 @@ def date_difference(weather: DataFrame, as_of: dt.date | None = AS_OF) -> DataFr
 
 
 def date_to_text(weather: DataFrame) -> DataFrame:
-    return weather.select("request_id", F.date_format("run_date", "dd-MM-yyyy").alias("run_text"))
+    text = F.format_string("%02d-%02d-%04d", F.dayofmonth("run_date"), F.month("run_date"), F.year("run_date"))
+    return weather.select("request_id", text.alias("run_text"))
 
 
 def _weather(spark: SparkSession, tables: str) -> DataFrame:

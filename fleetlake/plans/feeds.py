@@ -186,9 +186,9 @@ def land_weather_daily(weather: DataFrame, root: str) -> DataFrame:
     """One document per run date under year=/month=/day=; a re-pull replaces its date's document."""
     landed = landed_weather(weather)
     documents = landed.select(
-        F.date_format("run_date", "yyyy").alias("year"),
-        F.date_format("run_date", "MM").alias("month"),
-        F.date_format("run_date", "dd").alias("day"),
+        F.format_string("%04d", F.year("run_date")).alias("year"),
+        F.format_string("%02d", F.month("run_date")).alias("month"),
+        F.format_string("%02d", F.dayofmonth("run_date")).alias("day"),
         F.to_json("payload").alias("value"),
     )
     write_documents(documents, root, ["year", "month", "day"])
