@@ -57,7 +57,7 @@ def judge_urls(
     )
     leaves = tree.select("host", *levels, *[F.col(s).alias(f"t{s}") for s in levels], "labelled", "bad")
     for level in reversed(range(depth)):
-        leaves = merge_siblings(leaves, level, levels)
+        leaves = written(merge_siblings(leaves, level, levels), "path-tree")  # each level reads the one below several times
     template = F.concat_ws("/", *[f"t{s}" for s in levels])
     leaves = leaves.withColumn("template", F.concat(F.lit("/"), F.regexp_replace(template, "/+$", "")))
     total = leaves.agg(((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("overall"))
@@ -78,7 +78,7 @@ def judge_urls(
 def merge_siblings(leaves: DataFrame, level: int, levels: list[str]) -> DataFrame:
     """Turns the branches of one level into a wildcard where their bad share is close to that of all their siblings.
 
-    Close means within two standard errors; a branch without labels is close to any.
+    Close means within two standard errors; a branch without labels gives no evidence and stays as it is.
     """
     parent = ["host", *[f"s{i}" for i in range(level)]]
     branch = f"s{level}"
@@ -87,7 +87,7 @@ def merge_siblings(leaves: DataFrame, level: int, levels: list[str]) -> DataFram
         F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), F.count("*").alias("siblings")
     )
     share = (F.col("all_b") + 1) / (F.col("all_n") + 2)
-    close = (F.col("n") == 0) | (
+    close = (F.col("n") > 0) & (
         F.abs(F.col("b") / F.greatest("n", F.lit(1)) - share) <= 2 * F.sqrt(share * (1 - share) / F.greatest("n", F.lit(1)))
     )
     similar = branches.join(families, parent).select(
