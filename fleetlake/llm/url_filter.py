@@ -38,8 +38,8 @@ def judge_urls(
 
     The longest rule that fits decides; the pages it decides label the tree for
     all others. A template's purity is the bad share of its labelled pages, drawn
-    towards that of the same template on all hosts, and of all pages, by
-    ``weight`` pages each; from ``reject`` on its pages are blocked. Segments
+    towards that of the same template on all hosts, and that towards one half,
+    by ``weight`` pages each; from ``reject`` on its pages are blocked. Segments
     below ``depth`` count as one. A URL that is NULL or has no ``://`` has an
     empty host and path and is judged like any other.
     """
@@ -60,10 +60,9 @@ def judge_urls(
         leaves = written(merge_siblings(leaves, level, levels), "path-tree")  # each level reads the one below several times
     template = F.concat_ws("/", *[f"t{s}" for s in levels])
     leaves = leaves.withColumn("template", F.concat(F.lit("/"), F.regexp_replace(template, "/+$", "")))
-    total = leaves.agg(((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("overall"))
-    everywhere = leaves.groupBy("template").agg(F.sum("bad").alias("b"), F.sum("labelled").alias("n")).crossJoin(
-        F.broadcast(total)  # a single row
-    ).select("template", ((F.col("b") + weight * F.coalesce("overall", F.lit(0.5))) / (F.col("n") + weight)).alias("prior"))
+    everywhere = leaves.groupBy("template").agg(F.sum("bad").alias("b"), F.sum("labelled").alias("n")).select(
+        "template", ((F.col("b") + weight / 2) / (F.col("n") + weight)).alias("prior")
+    )
     purity = leaves.groupBy("host", "template").agg(F.sum("bad").alias("b"), F.sum("labelled").alias("n")).join(
         everywhere, "template"
     ).select("host", "template", ((F.col("b") + weight * F.col("prior")) / (F.col("n") + weight)).alias("purity"))
