@@ -83,7 +83,7 @@ def merge_siblings(leaves: DataFrame, level: int, levels: list[str]) -> DataFram
     branch = f"s{level}"
     branches = leaves.groupBy(*parent, branch).agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
     families = branches.groupBy(*parent).agg(
-        F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), F.count("*").alias("siblings")
+        F.sum("n").alias("all_n"), F.sum("b").alias("all_b"), F.count(F.when(F.col("n") > 0, 1)).alias("siblings")
     )
     share = (F.col("all_b") + 1) / (F.col("all_n") + 2)
     close = (F.col("n") > 0) & (
