@@ -24,6 +24,7 @@ from fleetlake.operators.dedup import least_per_key
 from fleetlake.operators.series import with_neighbours
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from fleetlake.sources.tables import read_table
+from fleetlake.workspace import checkpoint_root
 
 # Order that picks the row standing for a repeated (vehicle_id, event_timestamp).
 OBSERVATION_ORDER = ["route", "destination", "latitude", "longitude", "is_delayed"]
@@ -130,6 +131,7 @@ def build_delay_marts(
     that both mart tables are computed from the same rows without re-reading
     the store. Returns the two saved tables as (mart, item, n).
     """
+    checkpoint_root(spark)
     staging = stage_positions(positions, staging_view)
     transitions = delay_transitions(staging).checkpoint(eager=True)
     transitions.createOrReplaceTempView(transitions_view)

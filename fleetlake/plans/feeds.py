@@ -136,7 +136,10 @@ def flatten_vehicles(documents: DataFrame) -> DataFrame:
 
 def rejected_elements(documents: DataFrame) -> DataFrame:
     """Vehicle elements whose feed time cannot be read, with the reason."""
-    elements = vehicle_elements(documents)
+    return unreadable_times(vehicle_elements(documents))
+
+
+def unreadable_times(elements: DataFrame) -> DataFrame:
     raw_time = F.col("v.tmstmp")
     reason = F.when(raw_time.isNull() | (F.trim(raw_time) == ""), F.lit("missing_time")).otherwise(F.lit("bad_time"))
     return elements.filter(feed_time(raw_time).isNull()).select(

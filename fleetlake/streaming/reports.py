@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.feeds import array_length, first_error_message
 from fleetlake.schemas import POSITIONS_SCHEMA
+from fleetlake.streaming.ingest import ANY_AGE
 from fleetlake.workspace import scratch_path
 
 
@@ -23,7 +24,7 @@ def positions_per_route_hour_stream(
     holds one row per route and hour seen, so it grows with the time span,
     not with the number of rows.
     """
-    reader = spark.readStream.schema(POSITIONS_SCHEMA)
+    reader = spark.readStream.schema(POSITIONS_SCHEMA).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     positions = reader.parquet(source)
@@ -46,7 +47,7 @@ def feed_errors_stream(
     spark: SparkSession, source: str, schema, output: str, checkpoint: str, file_glob: str | None = None
 ) -> None:
     """Append every response with a non-empty error array to ``output`` as it arrives (exactly once)."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     responses = reader.parquet(source)

@@ -3,14 +3,17 @@
 Jobs that need a written table (a merge staging area, a quarantine folder, a
 lookup document) place it under the cluster's shared checkpoint folder, read
 from the session (``spark.checkpoint.dir`` or the SparkContext's checkpoint
-directory). Only when neither is set -- a local session, as in tests -- is a
-fresh local folder created and registered as the checkpoint directory.
+directory). Only a local session without either, as in tests, gets a fresh
+local folder; on a cluster executors could not see each other's files there, so
+that is an error.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="fleetlake-checkpoint-")
     sc.setCheckpointDir(local)
     return local
@@ -33,3 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder for the intermediate tables of one run, removed when the run is over."""
+    folder = scratch_path(spark, name)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

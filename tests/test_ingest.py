@@ -74,7 +74,8 @@ def test_ingest_merge_rules(spark, pipeline_paths):
     assert rows[(1, "02 10:00")].route == "20"          # stored beats new
     assert rows[(2, "02 10:00")].route == "66"          # least stored copy kept
     assert rows[(4, "02 10:00")].route == "20"          # least object key among new rows
-    assert not glob.glob(f"{root}/store/year=2026/month=3/day=2/hour=10/route=X9")  # emptied leaf gone
+    assert "X9" not in {r.route for r in rows.values()}  # the leaf of the losing copy holds nothing
+    assert spark.read.parquet(*glob.glob(f"{root}/store/year=2026/month=3/day=2/hour=10/route=X9/*.parquet")).count() == 0
     assert {p: m for p, m in _files(f"{root}/store").items() if "day=1/" in p} == untouched_before
 
     rejects = spark.read.parquet(f"{root}/quarantine").collect()
@@ -125,3 +126,74 @@ def test_stream_ingest_restart_skips_processed_files(spark, pipeline_paths, tmp_
     assert read_store(spark, f"{root}/store").count() == first + 1
     assert read_ledger(spark, f"{root}/ledger").count() == 5
     assert spark.read.parquet(f"{root}/quarantine").count() == 1
+
+
+def _ingest(spark, root):
+    return ingest_pending(spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine")
+
+
+def test_failed_write_keeps_stored_rows(spark, pipeline_paths):
+    """A made-up route too long for a folder name makes a write task fail."""
+    root = pipeline_paths
+    before = {tuple(r) for r in read_store(spark, f"{root}/store").collect()}
+    poll = dt.datetime(2026, 3, 2, 16, 9, tzinfo=dt.timezone.utc)
+    for route, fails in (("x" * 300, True), ("30", False)):
+        report = (20, "b6", poll, {"vehicle": [_vehicle("6", "20260302 10:00", route)], "error": None})
+        land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([report], RESPONSES)), f"{root}/raw")
+        if fails:
+            with pytest.raises(Exception):
+                _ingest(spark, root)
+            assert {tuple(r) for r in read_store(spark, f"{root}/store").collect()} == before
+            assert read_ledger(spark, f"{root}/ledger").count() == 0
+    _ingest(spark, root)
+    assert {(r.vehicle_id, r.route) for r in read_store(spark, f"{root}/store").collect()} == {
+        (1, "20"), (2, "66"), (3, "20"), (4, "20"), (None, "20"), (6, "30"),
+    }
+    assert spark.read.parquet(f"{root}/quarantine").count() == 1  # the failed run had put it there already
+
+
+def test_batch_names_with_special_characters(spark, pipeline_paths):
+    root, names = pipeline_paths, ["b:1", "a=b%c", "x+y z"]
+    poll = dt.datetime(2026, 3, 2, 18, 5, tzinfo=dt.timezone.utc)
+    reports = [
+        (30 + i, name, poll, {"vehicle": [_vehicle(str(50 + i), "20260302 12:00", "20")], "error": None})
+        for i, name in enumerate(names)
+    ]
+    land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame(reports, RESPONSES)), f"{root}/raw")
+    _ingest(spark, root)
+    assert {50, 51, 52} <= {r.vehicle_id for r in read_store(spark, f"{root}/store").collect()}
+    markers = [r.marker_key for r in read_ledger(spark, f"{root}/ledger").collect()]
+    for name in names:
+        assert markers.count(f"processed/_checkpoints/year=2026/month=03/day=02/hour=18/batch={name}.done") == 1
+    assert _ingest(spark, root).documents == 0
+
+
+def test_stream_reads_files_of_any_age(spark, pipeline_paths, tmp_path):
+    from fleetlake.streaming.ingest import ingest_stream
+
+    root = pipeline_paths
+    args = (spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine", str(tmp_path / "stream"))
+    ingest_stream(*args)
+    old = (40, "b7", dt.datetime(2026, 3, 2, 19, 5, tzinfo=dt.timezone.utc),
+           {"vehicle": [_vehicle("77", "20260302 13:00", "20")], "error": None})
+    land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([old], RESPONSES)), f"{root}/raw")
+    past = dt.datetime.now().timestamp() - 10 * 86400
+    for path in glob.glob(f"{root}/raw/**/batch=b7/*", recursive=True):
+        os.utime(path, (past, past))
+    ingest_stream(*args)
+    assert 77 in {r.vehicle_id for r in read_store(spark, f"{root}/store").collect()}
+
+
+def test_large_leaf_is_split_and_each_file_ordered(spark, tmp_path, monkeypatch):
+    from fleetlake.sources import store
+
+    monkeypatch.setattr(store, "LEAF_ROWS", 50)
+    rows = [_stored(i, 10, (7 * i) % 60, "66") for i in range(400)] + [_stored(1, 11, 3, None)]
+    write_store(spark.createDataFrame(rows, POSITIONS_SCHEMA), f"{tmp_path}/store")
+    files = glob.glob(f"{tmp_path}/store/**/route=66/*.parquet", recursive=True)
+    assert len(files) > 1
+    for path in files:
+        minutes = [r.minute for r in spark.read.parquet(path).collect()]
+        # one task may hold several parts of the leaf, each in order
+        assert sum(a > b for a, b in zip(minutes, minutes[1:])) < 8
+    assert sorted(r.vehicle_id for r in read_store(spark, f"{tmp_path}/store").collect()) == sorted(r[0] for r in rows)
