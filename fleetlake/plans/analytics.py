@@ -184,3 +184,27 @@ def approx_gap_quantiles_per_route_job(spark: SparkSession, tables: str) -> Data
 
 def missing_feed_slots_job(spark: SparkSession, tables: str) -> DataFrame:
     return missing_feed_slots(read_table(spark, tables, "vehicle_responses"))
+
+
+def delay_rate_map(positions: DataFrame) -> DataFrame:
+    """Observations and delay share per grid cell of 0.01 degrees, named by its south-west corner.
+
+    Observations without a flag or a possible position are left out. Coordinates
+    are rounded down as the decimal numbers they are written as.
+    """
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    placed = (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180) & ((latitude != 0) | (longitude != 0))
+
+    def corner(value: Column) -> Column:
+        return F.floor(value.cast("string").cast("decimal(20,15)"), F.lit(2)).cast("decimal(5,2)")
+
+    return (
+        observations(positions, []).filter(F.col("is_delayed").isNotNull() & placed)
+        .groupBy(corner(latitude).alias("cell_latitude"), corner(longitude).alias("cell_longitude"))
+        .agg(F.count("*").alias("observations"), F.count(F.when(F.col("is_delayed"), 1)).alias("delayed"))
+        .withColumn("delay_rate", F.col("delayed") / F.col("observations"))
+    )
+
+
+def delay_rate_map_job(spark: SparkSession, tables: str) -> DataFrame:
+    return delay_rate_map(read_table(spark, tables, "vehicle_positions"))

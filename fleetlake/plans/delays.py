@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.clock import seconds_between
 from fleetlake.operators.dedup import least_per_key
-from fleetlake.operators.series import with_neighbours
+from fleetlake.operators.series import previous_or_own, with_neighbours
 from fleetlake.schemas import POSITION_COLUMNS, POSITION_KEY
 from fleetlake.sources.tables import read_table
 from fleetlake.workspace import checkpoint_root
@@ -154,6 +154,26 @@ def build_delay_marts(
     return counts.unionByName(buckets)
 
 
+def delay_state_series(positions: DataFrame) -> DataFrame:
+    """Every observation with its flag and the one before; a vehicle's first has its own flag as previous."""
+    obs = observations(positions, []).select("vehicle_id", "event_timestamp", "is_delayed")
+    series = with_neighbours(obs, ["vehicle_id"], "event_timestamp", [])
+    series = previous_or_own(series, ["vehicle_id"], "event_timestamp", "is_delayed", "previous_state")
+    return series.select(
+        "vehicle_id", F.col("event_timestamp").alias("curr_timestamp"), F.col("is_delayed").alias("current_state"),
+        "previous_state", F.col("previous_event_timestamp").alias("previous_timestamp"),
+        seconds_between(F.col("previous_event_timestamp"), F.col("event_timestamp")).alias("delay_duration_seconds"),
+    )
+
+
+def delay_bucket_report(transitions: DataFrame) -> DataFrame:
+    """The duration buckets with their place in the order Short, Medium, Long, sorted by it."""
+    place = F.array_position(F.array(*map(F.lit, DURATION_CATEGORIES)), F.col("delay_duration_category"))
+    return sort_by_labels(
+        delay_duration_buckets(transitions), "delay_duration_category", DURATION_CATEGORIES
+    ).select(place.cast("int").alias("position"), "delay_duration_category", "duration_category_count")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -192,3 +212,11 @@ def build_delay_marts_job(spark: SparkSession, tables: str) -> DataFrame:
         counts_table=f"{database}.fct_vehicle_delay_counts",
         buckets_table=f"{database}.fct_vehicle_delay_durations",
     )
+
+
+def delay_state_series_job(spark: SparkSession, tables: str) -> DataFrame:
+    return delay_state_series(positions_table(spark, tables))
+
+
+def delay_bucket_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    return delay_bucket_report(delay_transitions(positions_table(spark, tables)))

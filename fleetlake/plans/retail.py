@@ -20,7 +20,8 @@ from fleetlake.operators.global_scan import global_row_number, global_running_su
 from fleetlake.schemas import PRODUCT_COLUMNS
 from fleetlake.sources.tables import read_table
 
-MONEY = "decimal(38,6)"
+MONEY = "decimal(28,10)"
+BROADCAST_KEYS = 100_000
 # Fat labels as the export spells them, mapped to one spelling (compared
 # after trimming and lower-casing).
 FAT_LABELS = {"low fat": "Low Fat", "lf": "Low Fat", "regular": "Regular", "reg": "Regular"}
@@ -225,6 +226,8 @@ def window_row_number(df: DataFrame) -> DataFrame:
 def _join_back(df: DataFrame, keyed: DataFrame, key: str, value: Column, name: str) -> DataFrame:
     """Attach a per-key value to every row; NULL keys match each other."""
     k = keyed.select(F.col(key).alias("_key"), value.alias(name))
+    if k.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS:
+        k = F.broadcast(k)
     joined = df.join(k, df[key].eqNullSafe(k["_key"]), "inner")
     return joined.select(*df.columns, name)
 
@@ -509,6 +512,23 @@ def union_missing_columns_job(spark: SparkSession, tables: str) -> DataFrame:
     return union_missing_columns(products(spark, tables))
 
 
+def complete_product_weights(df: DataFrame) -> DataFrame:
+    """The cleaned export, with missing weights taken from the item's rows at other outlets if those agree."""
+    cleaned = clean_outlet_products(df)
+    known = cleaned.groupBy(F.col("Item_Identifier").alias("_item")).agg(
+        F.min("Item_Weight").alias("_least"), F.max("Item_Weight").alias("_most")
+    ).filter("_least = _most")
+    missing = F.col("Item_Weight").isNull()
+    return cleaned.join(known, F.col("Item_Identifier") == F.col("_item"), "left").select(
+        *[F.coalesce(c, "_least").alias(c) if c == "Item_Weight" else F.col(c) for c in cleaned.columns],
+        (missing & F.col("_least").isNotNull()).alias("weight_completed"),
+    )
+
+
+def complete_product_weights_job(spark: SparkSession, tables: str) -> DataFrame:
+    return complete_product_weights(read_table(spark, tables, "outlet_products"))
+
+
 def clean_outlet_products_job(spark: SparkSession, tables: str) -> DataFrame:
     return clean_outlet_products(products(spark, tables))
 

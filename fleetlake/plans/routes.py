@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.operators.dedup import least_per_key
+from fleetlake.operators.global_scan import global_row_number
 from fleetlake.schemas import POSITION_COLUMNS
 from fleetlake.sources.tables import read_table
 
@@ -187,3 +189,30 @@ def join_anti_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def check_relationships_job(spark: SparkSession, tables: str) -> DataFrame:
     return check_relationships(_positions(spark, tables), _route_responses(spark, tables))
+
+
+def route_name_history(responses: DataFrame) -> DataFrame:
+    """Each version of a route's name, colour and display code with the time it was valid.
+
+    A version lasts while one lookup after another lists the route unchanged;
+    lookups without any routes are skipped.
+    """
+    lookups = global_row_number(
+        responses.filter(F.size("bustime_response.routes") > 0), [F.col("requested_at"), F.col("response_id")], "n"
+    )
+    texts = ["rtnm", "rtclr", "rtdd"]
+    listed = lookups.select("n", F.explode("bustime_response.routes").alias("r")).filter("r IS NOT NULL").select("n", "r.*")
+    versions = least_per_key(listed.select("n", "rt", *texts), ["n", "rt"], texts)
+    same = Window.partitionBy("rt", *texts).orderBy("n")
+    runs = versions.withColumn("run", F.col("n") - F.row_number().over(same)).groupBy("rt", *texts, "run").agg(
+        F.min("n").alias("first"), (F.max("n") + 1).alias("after")
+    )
+    starts = lookups.select(F.col("n").alias("first"), F.col("response_id").alias("first_response_id"), F.col("requested_at").alias("valid_from"))
+    ends = lookups.select(F.col("n").alias("after"), F.col("requested_at").alias("valid_to"))
+    return runs.join(starts, "first").join(ends, "after", "left").select(
+        "rt", "first_response_id", *texts, "valid_from", "valid_to"
+    )
+
+
+def route_name_history_job(spark: SparkSession, tables: str) -> DataFrame:
+    return route_name_history(read_table(spark, tables, "route_responses"))
