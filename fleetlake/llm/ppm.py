@@ -2,11 +2,11 @@
 
 The model is a trie of byte contexts with the counts of the bytes that follow
 them. A byte is predicted from the longest known context; a context that never
-saw it gives the share of an escape, as large as its number of distinct
+saw it gives the share of an escape, which grows with its number of distinct
 followers, and passes on to the context that is one byte shorter, where the
 bytes already ruled out are excluded. Counts cover the whole training set. The
-trie keeps what occurs at least once in ``corpus bytes / TRIE_ENTRIES`` places,
-so it has at most ``TRIE_ENTRIES`` entries a level at any size of the corpus.
+trie keeps the runs of bytes that are frequent enough for each of its levels to
+have at most ``TRIE_ENTRIES`` of them, at any size of the corpus.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import slices, text_bytes, written
 
 ORDER = 5
-TRIE_ENTRIES = 2_000_000
+TRIE_ENTRIES = 1_000_000
 FREQUENT_WORDS = 500_000
 BYTE = np.uint64(8)
 
@@ -64,7 +64,7 @@ def count_parts(texts: DataFrame) -> DataFrame:
     schema = pa.schema([("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 32 << 20)):
+        for batch in (part for whole in batches for part in slices(whole)):
             texts_ = [text.lower() for text in batch.column(0).to_pylist()]
             words: Counter = Counter()
             for text in texts_:
@@ -124,13 +124,21 @@ class Level:
 
 def build_trie(grams: DataFrame) -> list[Level]:
     """Levels from the longest contexts down to none; lower counts are sums of the higher ones."""
-    grams, levels = written(grams, "byte-runs"), []
-    total = grams.agg(F.sum("n")).first()[0] or 0
+    tables, least = [], 1
     for order in range(ORDER, -1, -1):
-        mask = (1 << 8 * (order + 1)) - 1
-        level = grams.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-        # at most TRIE_ENTRIES runs can be this frequent
-        kept = level.filter(F.col("n") * TRIE_ENTRIES >= total).toArrow()
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram")
+        grams = written(grams.groupBy(shorter).agg(F.sum("n").alias("n")), "byte-runs")
+        tables.append(grams)
+        room = TRIE_ENTRIES
+        scale = grams.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("runs"))
+        for row in sorted(scale.collect(), reverse=True):  # one row for each power of two
+            room -= row["runs"]
+            if room < 0:
+                least = max(least, 2 ** (row["power"] + 1))
+                break
+    levels = []
+    for table in tables:
+        kept = table.filter(F.col("n") >= least).toArrow()
         runs, counts = kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy()
         by_run = np.argsort(runs)
         levels.append((runs[by_run], counts[by_run]))
@@ -166,8 +174,8 @@ def log_probability(trie: list[Level], runs: np.ndarray) -> np.ndarray:
         at, seen = _find(level.runs, run)
         if known.any():
             novel = np.where(known, level.followers[context] - ruled_out, 0)
-            whole = np.where(known, level.totals[context] - weight + novel, 0)
-            share = np.where(seen, level.counts[at], novel)
+            whole = np.where(known, 2 * (level.totals[context] - weight), 0)
+            share = np.where(seen, 2 * level.counts[at] - 1, novel)
             step = known & (whole > 0)
             result[open_[step]] += np.log10(share[step] / whole[step])
             ruled_out = np.where(known, level.followers[context], 0)
