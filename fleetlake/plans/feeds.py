@@ -5,7 +5,8 @@ responses in one slot; the landed one is the latest poll (ties: larger
 response_id). Landing writes one JSON document per slot under
 ``<raw_root>/year=YYYY/month=MM/day=DD/hour=HH/batch=<batch>/`` and a re-landed
 slot replaces its document (dynamic partition overwrite), so re-running a
-landing rewrites the same documents.
+landing rewrites the same documents. Each landing then adds a manifest of its
+slots to ``<raw_root>/_landed``, where the ingest finds them.
 
 Flattening reads every vehicle element with fixed types: the vehicle number
 as a base-10 integer, coordinates as plain decimals and the feed time as a
@@ -15,6 +16,8 @@ element whose time cannot be read is quarantined rather than failing a run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +35,10 @@ from fleetlake.plans.routes import current_route_lookup, latest_route_response
 from fleetlake.schemas import FEED_ENVELOPE_KEY, HOUR_COLUMNS, REJECT_SCHEMA
 from fleetlake.sources.files import write_documents
 from fleetlake.sources.tables import read_table
-from fleetlake.workspace import scratch_path
+from fleetlake.workspace import scratch_folder, scratch_path
 
+#: Spark skips folders with such names when it reads the tree above them.
+MANIFEST_FOLDER = "_landed"
 UNKNOWN_ERROR = "Unknown error"
 SLOT_FOLDERS = ["year", "month", "day", "hour", "batch"]
 
@@ -81,19 +86,33 @@ def land_vehicle_responses(landed: DataFrame, raw_root: str, log_root: str | Non
     """Write one document per slot (the whole envelope) and return the landing manifest.
 
     Error envelopes are landed too; their first message is appended to
-    ``log_root`` (JSON lines) when given.
+    ``log_root`` (JSON lines) when given. The manifest is written after the
+    documents, so a slot that it lists has its document.
     """
-    documents = landed.select(
-        *SLOT_FOLDERS,
-        F.to_json(F.struct(F.col("envelope").alias(FEED_ENVELOPE_KEY))).alias("value"),
-    )
-    write_documents(documents, raw_root, SLOT_FOLDERS)
-    manifest = landing_manifest(landed)
+    spark = landed.sparkSession
+    own = f"{raw_root.rstrip('/')}/{MANIFEST_FOLDER}/{uuid.uuid4().hex}"
+    with scratch_folder(spark, "landing") as scratch:
+        landed.write.parquet(f"{scratch}/slots")
+        slots = spark.read.schema(landed.schema).parquet(f"{scratch}/slots")
+        documents = slots.select(
+            *SLOT_FOLDERS,
+            F.to_json(F.struct(F.col("envelope").alias(FEED_ENVELOPE_KEY))).alias("value"),
+        )
+        write_documents(documents, raw_root, SLOT_FOLDERS)
+        listed = landing_manifest(slots)
+        listed.write.parquet(own)
+    manifest = spark.read.schema(listed.schema).parquet(own)
     if log_root:
         manifest.filter(F.col("error_message").isNotNull()).write.mode("append").json(log_root)
     return manifest
 
 
+def without_vehicle_details(responses: DataFrame) -> DataFrame:
+    """Responses whose vehicles are only their ids, for jobs that count vehicles; nothing else of them is read."""
+    slim = F.struct(F.col("bustime_response.vehicle.vid").alias("vehicle"), F.col("bustime_response.error").alias("error"))
+    return responses.withColumn("bustime_response", slim)
+
+
 def feed_errors(landed: DataFrame) -> DataFrame:
     """One row per landed response with a non-empty error array; the response itself is kept."""
     return landed.filter(array_length(F.col("envelope.error")) > 0).select(
@@ -255,7 +274,8 @@ def flatten_vehicles_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def feed_errors_job(spark: SparkSession, tables: str) -> DataFrame:
-    return feed_errors(_landed(spark, tables))
+    responses = without_vehicle_details(read_table(spark, tables, "vehicle_responses"))
+    return feed_errors(landed_vehicle_responses(responses))
 
 
 def reject_bad_positions_job(spark: SparkSession, tables: str) -> DataFrame:
