@@ -68,3 +68,13 @@ def test_approx_gap_quantiles_rank_error(spark, sf001):
             hi = n - 1 - values[::-1].index(got)
             target = q * n
             assert lo - tol <= target <= hi + 1 + tol, (route, q, got)
+
+
+def test_missing_slots_by_hand(spark):
+    # made-up polls: b1 misses 11 and 12 o'clock, b2 nothing
+    polls = [("b1", "10:59"), ("b1", "10:01"), ("b1", "13:00"), ("b2", "10:30"), ("b2", "11:00")]
+    responses = spark.createDataFrame(polls, "batch string, clock string").select(
+        "batch", F.to_timestamp(F.concat(F.lit("2026-03-02 "), "clock", F.lit("+00:00")), "yyyy-MM-dd HH:mmXXX").alias("requested_at")
+    )
+    got = analytics.missing_feed_slots(responses).select("batch", F.unix_seconds("slot_start") / 3600 % 24)
+    assert sorted(map(tuple, got.collect())) == [("b1", 11), ("b1", 12)]

@@ -7,6 +7,7 @@ from fleetlake.plans import delays
 from fleetlake.plans.expected_sql import expected_sql
 from fleetlake.schemas import POSITIONS_SCHEMA
 from tests.oracle import assert_same_rows
+from tests.plans import shuffles
 
 
 def _position(vid, hhmm, flag, route="20", dest="North"):
@@ -76,8 +77,9 @@ def test_observations_keep_least_row(edge_positions):
 
 
 def test_single_window_shuffle_for_transitions(edge_positions):
-    plan = delays.recovery_counts(delays.delay_transitions(edge_positions))._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
+    # one shuffle by key for the de-duplication, one by vehicle that the window and the counts share
+    found = shuffles(delays.recovery_counts(delays.delay_transitions(edge_positions)))
+    assert len(found) == 2 and all("hashpartitioning(vehicle_id" in how for _, how in found)
 
 
 @pytest.mark.parametrize(

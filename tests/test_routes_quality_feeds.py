@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans import feeds, quality, routes
 from fleetlake.plans.expected_sql import expected_sql
+from fleetlake.schemas import POSITION_COLUMNS, POSITIONS_SCHEMA
 from tests.oracle import assert_same_rows
+from tests.plans import plan_text, shuffles
 
 ROUTE_JOBS = [
     "positions_per_route", "select_routes", "delays_over_threshold", "route_allowlist_table",
@@ -46,8 +48,60 @@ def test_view_name_taken_is_an_error(spark, odd):
 
 def test_join_plans_never_shuffle_positions(spark, sf001):
     for job in (routes.join_inner_job, routes.join_left_job, routes.join_anti_job, routes.join_right_job):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" in plan
+        joined = job(spark, sf001)
+        assert "BroadcastHashJoin" in plan_text(joined)
+        assert not [columns for columns, _ in shuffles(joined) if "vehicle_id" in columns]
+
+
+def test_feed_errors_read_no_vehicle_details(spark, sf001):
+    plan = plan_text(feeds.feed_errors_job(spark, sf001))
+    assert "vid" in plan and "tmstmp" not in plan
+
+
+def test_joins_by_hand(spark):
+    positions = spark.createDataFrame(
+        [(1, "20"), (2, "20"), (3, "66"), (4, None)], "vehicle_id int, route string"
+    ).withColumn("event_timestamp", F.lit("2026-03-02 10:00:00").cast("timestamp_ntz"))
+    for c in POSITION_COLUMNS:
+        if c not in positions.columns:
+            positions = positions.withColumn(c, F.lit(None).cast(POSITIONS_SCHEMA[c].dataType))
+    # made-up lookups: the later response counts
+    lookup = spark.createDataFrame(
+        [(1, "2026-03-01", [("66", "Old", None, None)]),
+         (2, "2026-03-02", [("20", "Madison", None, None), ("9", "Ashland", None, None)])],
+        "response_id long, day string, routes array<struct<rt:string,rtnm:string,rtclr:string,rtdd:string>>",
+    )
+    lookup = lookup.select(
+        "response_id", F.to_timestamp("day").alias("requested_at"), F.struct("routes").alias("bustime_response")
+    )
+
+    def pairs(df):
+        return sorted(((r.vehicle_id, r.rtnm) for r in df.collect()), key=repr)
+
+    assert pairs(routes.join_inner(positions, lookup)) == [(1, "Madison"), (2, "Madison")]
+    assert pairs(routes.join_left(positions, lookup)) == [(1, "Madison"), (2, "Madison"), (3, None), (4, None)]
+    assert pairs(routes.join_right(positions, lookup)) == [(1, "Madison"), (2, "Madison"), (None, "Ashland")]
+    assert sorted(r.vehicle_id for r in routes.join_anti(positions, lookup).collect()) == [3, 4]
+
+
+def test_quality_tests_find_orphans_and_bad_values(spark, odd):
+    staging = routes._positions(spark, odd)
+    # made-up transitions: times that no position has, a vehicle without an id, a state that is missing
+    wrong = spark.sql("""
+        SELECT CAST(NULL AS INT) AS vehicle_id, CAST(NULL AS BOOLEAN) AS current_state, true AS previous_state,
+               TIMESTAMP_NTZ '1999-01-01 00:00:00' AS curr_timestamp, TIMESTAMP_NTZ '1998-01-01 00:00:00' AS previous_timestamp,
+               1L AS delay_duration_seconds
+    """)
+    failures = {(r.model, r.column_name, r.test): r.failures for r in quality.run_quality_tests(staging, wrong).collect()}
+    assert {k[1:] for k, n in failures.items() if k[0] == "transitions" and n == 1} == {
+        ("vehicle_id", "not_null"), ("current_state", "not_null"),
+        ("curr_timestamp", "relationships"), ("previous_timestamp", "relationships"),
+    }
+    counts = spark.createDataFrame([(1,), (2,), (None,)], "vehicle_id int")
+    orphans = quality.relationship_orphans(counts, "vehicle_id", counts.filter("vehicle_id = 1"), "vehicle_id")
+    assert [r.vehicle_id for r in orphans.collect()] == [2]
+    labels = spark.createDataFrame([("Short",), ("Huge",), (None,)], "c string")
+    assert labels.agg(quality.accepted_values_failures("c", ["Short", "Medium", "Long"])).first()[0] == 1
 
 
 def test_feed_time_strictness(spark):
