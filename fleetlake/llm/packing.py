@@ -33,6 +33,9 @@ from fleetlake.llm.common import slices, text_bytes, written
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 UNUSUAL_SPACE = re.compile(r" \s|\s $")
+#: A single line end between other characters is always a token of its own.
+LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
+REMEMBERED = 1000
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 2) -> DataFrame:
@@ -96,9 +99,10 @@ def encoder(tokenizer_json: str):
     """A function from a text to its token ids as little-endian 32-bit numbers.
 
     A space that stands before a word always starts a token, so texts are cut
-    there and the ids of the cuts are remembered. Texts with other runs of white
-    space are encoded as a whole, and those that hold a special token's string
-    as the tokenizer file says.
+    there and at single line ends, and the ids of cuts of up to ``REMEMBERED``
+    characters are remembered. Texts with other runs of white space are encoded
+    as a whole, and those that hold a special token's string as the tokenizer
+    file says.
     """
     from tokenizers import Tokenizer
 
@@ -118,12 +122,10 @@ def encoder(tokenizer_json: str):
         def __missing__(self, text: str) -> bytes:
             if len(self) > 400_000:
                 self.clear()
-            line, newline, rest = text.partition("\n")
-            if newline and line.strip() and rest and not rest[0].isspace() and not line[-1].isspace():
-                found = self[line] + self["\n"] + self[rest]
-            else:
-                found = packed(text)
-            self[text] = found
+            lines = LINE_END.split(text)
+            found = self["\n"].join([self[line] for line in lines]) if len(lines) > 1 else packed(text)
+            if len(text) <= REMEMBERED:
+                self[text] = found
             return found
 
     known = Known()

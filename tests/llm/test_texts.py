@@ -94,6 +94,14 @@ def test_token_ids_are_those_of_the_tokenizer_file():
         assert encode(text) == np.array(exact.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), repr(text)
 
 
+def test_token_ids_of_many_lines_without_blanks():
+    exact = Tokenizer.from_file(tokenizer_path())
+    text = "\n".join(f"word{i}" for i in range(5000))  # a made-up word list
+    assert encoder(open(tokenizer_path(), encoding="utf-8").read())(text) == np.array(
+        exact.encode(text, add_special_tokens=False).ids, "<u4"
+    ).tobytes()
+
+
 def test_packed_pieces_rebuild_documents(odd_docs, odd_rows):
     size = 64
     rows = pack_documents(odd_docs, tokenizer_path(), size).collect()
