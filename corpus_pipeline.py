@@ -3,44 +3,50 @@
 Each stage takes (spark, docs, tables_dir) and works on all documents that the
 one before has kept. Its result is written to the shared scratch folder and read
 again, so a lost executor costs at most one stage. All stages but the last return
-the columns of ``documents``. Stages choose documents by doc_id: rows that share
-a doc_id are judged together, and the exact de-duplication leaves one of them.
+the columns of ``documents``. A document is a doc_id with a text: texts that share
+a doc_id, or have none, are judged each for itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import decontaminate, exact_dedup, jobs, packing, quality, simhash
-from fleetlake.llm.common import written
+from fleetlake.llm.common import ascii_lower, text_bytes, written
 from fleetlake.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, tables_dir, "labels")
-    scored = quality.score_quality(docs, labels, learn=~jobs.quality_held_out())
-    return _without(docs, scored.filter("predicted = 0"))
+    return quality.good_documents(docs, labels, learn=~jobs.quality_held_out())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the largest doc_id of each group of equal texts."""
-    left = _without(docs, exact_dedup.find_copies(docs).filter("NOT kept"))
-    repeated = written(docs.groupBy("doc_id").count().filter("count > 1"), "repeated-ids")
-    once = _with(left, repeated).dropDuplicates(["doc_id"])
-    return _without(left, repeated).unionByName(once)
+    key = _key(F.sha2(ascii_lower("text"), 256))
+    copies = exact_dedup.find_copies(docs).filter("NOT kept")
+    left = _join(docs, key, copies.select(_key(F.col("text_sha256"))), "left_anti")
+    repeated = written(docs.groupBy(key.alias("key")).count().filter("count > 1").select("key"), "repeated-documents")
+    once = _join(left, key, repeated, "left_semi").withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
+    return _join(left, key, repeated, "left_anti").unionByName(once)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    return _without(docs, groups.filter("NOT doc_id <=> component_id"))
+    key = _key(F.sha2(text_bytes(), 256))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
+    return _join(docs, key, groups.filter("doc_id <> component_id").select("doc_id"), "left_anti")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, decontaminate.find_benchmark_items(docs, read_table(spark, tables_dir, "benchmark")))
+    key = _key(F.sha2(text_bytes(), 256))
+    found = decontaminate.find_benchmark_items(
+        docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark")
+    )
+    return _join(docs, key, found.select("doc_id"), "left_anti")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -65,14 +71,12 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return _join(docs, ids, "left_anti")
+def _key(digest: Column) -> Column:
+    """Names a document by its doc_id and a digest of its text; sorts like doc_id, with NULL last."""
+    number = F.lpad(F.hex(F.col("doc_id").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+    return F.concat(F.coalesce(number, F.lit("NULL")), F.lit(" "), digest)
 
 
-def _with(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return _join(docs, ids, "left_semi")
-
-
-def _join(docs: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
-    named = ids.select(F.col("doc_id").alias("_id")).distinct().hint("shuffle_hash")
-    return docs.join(named, docs["doc_id"].eqNullSafe(named["_id"]), kind)
+def _join(docs: DataFrame, key: Column, keys: DataFrame, kind: str) -> DataFrame:
+    named = keys.toDF("_named").distinct().hint("shuffle_hash")
+    return docs.withColumn("_key", key).join(named, F.col("_key") == F.col("_named"), kind).drop("_key")

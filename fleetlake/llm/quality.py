@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import id_remainder, map_batches, text_bytes, written
+from fleetlake.llm.common import id_remainder, map_batches, slices, text_bytes, written
 
 FEATURES = 200
 BINS = 2000
@@ -47,6 +47,10 @@ class Model:
             return np.ones(len(statistics))
         return np.interp(self.raw(statistics), self.bounds, self.steps)
 
+    def share(self, rows: list) -> np.ndarray:
+        """Scores from 0 to 1 for lists of statistics."""
+        return np.clip(self.score(np.array(rows).reshape(-1, len(STATISTICS))), 0, 1)
+
 
 def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.7) -> DataFrame:
     """One row per row of ``docs``: doc_id, score (0 to 1, higher is better), predicted (1 from ``threshold`` on).
@@ -57,17 +61,35 @@ def score_quality(docs: DataFrame, labels: DataFrame, learn: Column, threshold:
     any labels nothing speaks against a document, and all score 1.
     """
     known = written(text_statistics(docs), "text-statistics")
-    marked = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    training = written(known.join(marked, "doc_id").filter(learn), "training-statistics")
-    model = known.sparkSession.sparkContext.broadcast(fit(training))
+    model = known.sparkSession.sparkContext.broadcast(learned(known, labels, learn))
 
     def scored(ids: list, statistics: list) -> dict:
-        scores = np.clip(model.value.score(np.array(statistics).reshape(-1, len(STATISTICS))), 0, 1)
+        scores = model.value.share(statistics)
         return {"doc_id": ids, "score": scores, "predicted": (scores >= threshold).astype(np.int32)}
 
     return map_batches(known, scored, "doc_id long, score double, predicted int")
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, learn: Column, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose texts ``score_quality`` gives ``threshold`` or more."""
+    known = text_statistics(docs.filter(learn))
+    model = docs.sparkSession.sparkContext.broadcast(learned(known, labels, learn))
+    place = docs.columns.index("text")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            texts = batch.column(place).cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array(model.value.share([statistics(text or b"") for text in texts]) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def learned(known: DataFrame, labels: DataFrame, learn: Column) -> Model:
+    """The model fitted to the labelled rows of ``known`` (doc_id, statistics) where ``learn`` holds."""
+    marked = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    return fit(written(known.join(marked, "doc_id").filter(learn), "training-statistics"))
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """(doc_id, statistics): the numbers named in ``STATISTICS`` for each whole text."""
 

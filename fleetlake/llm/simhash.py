@@ -28,7 +28,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Documents link when their fingerprints differ in at most ``max_distance``
     bits (0 to 6); component_id is the smallest doc_id that links lead to. A
-    document without words has fingerprint zero and links like any other.
+    document without words has fingerprint zero and links like any other. Ids are
+    whole numbers or strings.
     """
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must lie between 0 and 6")
@@ -47,11 +48,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """(doc_id, print): the fingerprint as a signed 64-bit number."""
+    kind = "string" if dict(docs.dtypes)["doc_id"] == "string" else "long"
 
     def prints(ids: list, texts: list) -> dict:
         return {"doc_id": ids, "print": [simhash(text, shingle_words) for text in texts]}
 
-    return map_batches(docs.select("doc_id", text_bytes().alias("text")), prints, "doc_id long, print long")
+    return map_batches(docs.select("doc_id", text_bytes().alias("text")), prints, f"doc_id {kind}, print long")
 
 
 def simhash(text: bytes, shingle_words: int, seed: int = 42, block: int = 1 << 16) -> int:
