@@ -4,9 +4,12 @@ The model is a trie of byte contexts with the counts of the bytes that follow
 them. A byte is predicted from the longest known context; a context that never
 saw it gives the share of an escape, which grows with its number of distinct
 followers, and passes on to the context that is one byte shorter, where the
-bytes already ruled out are excluded. Counts cover the whole training set. The
-trie keeps the runs of bytes that are frequent enough for each of its levels to
-have at most ``TRIE_ENTRIES`` of them, at any size of the corpus.
+bytes already ruled out are excluded. Counts cover the whole training set, and
+every run of bytes that was counted takes part. The trie is cut by the two bytes
+before the predicted one: the part for some of these pairs holds all longer
+contexts that end in them, so parts are built and asked apart from each other.
+Tasks that score texts hold the results for the most frequent runs; the others
+are joined.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 from fleetlake.llm.common import slices, text_bytes, written
 
 ORDER = 5
-TRIE_ENTRIES = 1_000_000
+FREQUENT_RUNS = 1_000_000
+PART_RUNS = 1_000_000
 FREQUENT_WORDS = 500_000
 BYTE = np.uint64(8)
 
@@ -41,46 +45,82 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Without training rows every byte is equally likely.
     """
     texts = docs.select("doc_id", held_out.alias("held_out"), text_bytes().alias("text"))
-    counts = written(count_parts(texts.filter(~F.col("held_out"))), "count-parts")
+    counts = written(count_parts(texts), "count-parts")
     words = written(counts.filter("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # at most FREQUENT_WORDS words can be this frequent
     frequent = {bytes(r["word"]): r["n"] for r in words.filter(F.col("n") * FREQUENT_WORDS >= total).toLocalIterator()}
-    trie = build_trie(counts.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")))
-
-    parts = written(score_parts(texts, frequent, trie, total, distinct), "score-parts")
+    grams = counts.filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n"), F.sum("held").alias("held"))
+    runs = written(run_scores(written(grams, "byte-runs")), "run-scores")
+    often = F.col("power") >= least_power(runs)
+    table = runs.filter(often).select("gram", "power", "log").toArrow().sort_by("gram")
+
+    parts = written(score_parts(texts, frequent, table, total, distinct), "score-parts")
+    rare_runs = parts.select("row", F.explode("rare_runs").alias("gram")).join(runs.filter(~often), "gram")
+    run_sums = rare_runs.groupBy("row").agg(F.sum("log").alias("rare_log"))
     rare = parts.select("row", F.explode("rare").alias("word")).join(words, "word", "left")
     share = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
     sums = rare.groupBy("row").agg(F.sum(share).alias("rare_score"), F.count("n").alias("rare_known"))
-    return parts.drop("rare").join(sums, "row", "left").select(
+    return parts.drop("rare", "rare_runs").join(sums, "row", "left").join(run_sums, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_log", F.lit(0.0))).alias("score"),
     )
 
 
 def count_parts(texts: DataFrame) -> DataFrame:
-    """Counts of words (the end of a text is the empty word) and of byte runs, summed over each batch."""
-    schema = pa.schema([("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
+    """Counts of words (the end of a text is the empty word) and of byte runs, summed over each batch.
+
+    ``n`` counts in training texts. Runs of the others are counted in ``held``.
+    """
+    schema = pa.schema([("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64()), ("held", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            texts_ = [text.lower() for text in batch.column(0).to_pylist()]
+            groups: tuple[list[bytes], list[bytes]] = [], []
+            for text, learn in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                groups[not learn].append(text.lower())
             words: Counter = Counter()
-            for text in texts_:
+            for text in groups[0]:
                 words.update(text.split())
-            words[b""] += len(texts_)
+            if groups[0]:
+                words[b""] += len(groups[0])
             yield pa.record_batch([
                 pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()), pa.array(words.values(), pa.int64()),
+                pa.nulls(len(words), pa.int64()),
             ], schema=schema)
-            grams = np.sort(np.concatenate([g for g, _ in byte_runs(texts_)]))
-            first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+            (learnt, n), (other, held) = map(counted_runs, groups)
+            grams = np.union1d(learnt, other)
+            counts = np.zeros((2, len(grams)), np.int64)
+            counts[0, np.searchsorted(grams, learnt)] = n
+            counts[1, np.searchsorted(grams, other)] = held
             yield pa.record_batch([
-                pa.nulls(len(first), pa.binary()), pa.array(grams[first].view(np.int64)),
-                pa.array(np.diff(np.append(first, len(grams)))),
+                pa.nulls(len(grams), pa.binary()), pa.array(grams.view(np.int64)), pa.array(counts[0]), pa.array(counts[1]),
             ], schema=schema)
 
-    return texts.select("text").mapInArrow(run, "word binary, gram long, n long")
+    learn = F.coalesce(~F.col("held_out"), F.lit(False))
+    return texts.select("text", learn.alias("learn")).mapInArrow(run, "word binary, gram long, n long, held long")
+
+
+def counted_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of some texts with their counts, summed block by block to bound a task's memory."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *[summed(runs) for runs, _ in byte_runs(texts)]]
+    runs, counts = map(np.concatenate, zip(*parts))
+    return summed(runs, counts)
+
+
+def summed(runs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in order, and the sums of their counts (how often each occurs, if there are none)."""
+    if counts is None:
+        runs = np.sort(runs)
+    else:
+        by_run = np.argsort(runs, kind="stable")
+        runs, counts = runs[by_run], counts[by_run]
+    first = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]])[:len(runs)])
+    if counts is None:
+        return runs[first], np.diff(np.append(first, len(runs)))
+    return runs[first], np.add.reduceat(counts, first) if len(runs) else counts
 
 
 def byte_runs(texts: list[bytes], block: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -122,26 +162,48 @@ class Level:
     excluded: np.ndarray
 
 
-def build_trie(grams: DataFrame) -> list[Level]:
-    """Levels from the longest contexts down to none; lower counts are sums of the higher ones."""
-    tables, least = [], 1
-    for order in range(ORDER, -1, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1)).alias("gram")
-        grams = written(grams.groupBy(shorter).agg(F.sum("n").alias("n")), "byte-runs")
-        tables.append(grams)
-        room = TRIE_ENTRIES
-        scale = grams.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("runs"))
-        for row in sorted(scale.collect(), reverse=True):  # one row for each power of two
-            room -= row["runs"]
-            if room < 0:
-                least = max(least, 2 ** (row["power"] + 1))
-                break
-    levels = []
-    for table in tables:
-        kept = table.filter(F.col("n") >= least).toArrow()
-        runs, counts = kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy()
-        by_run = np.argsort(runs)
-        levels.append((runs[by_run], counts[by_run]))
+def run_scores(grams: DataFrame) -> DataFrame:
+    """(gram, power, log) for each run: how frequent it is in all texts, as a power, and the log10 of its last byte's probability."""
+    last = F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")
+    table = grams.filter("n > 0").groupBy(last).agg(F.sum("n").alias("n")).toArrow()  # at most 65,536 rows
+    pairs = grams.sparkSession.sparkContext.broadcast(
+        summed(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    )
+    parts = max(grams.count() // PART_RUNS + 1, int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    before = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+
+    def scored(part: pa.Table) -> pa.Table:
+        runs, n = part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy()
+        trie = build_trie(runs[n > 0], n[n > 0], pairs.value)
+        power = np.floor(8 * np.log2(n + part["held"].to_numpy())).astype(np.int32)
+        return pa.table({"gram": part["gram"], "power": power, "log": log_probability(trie, runs)})
+
+    return grams.groupBy(F.pmod(F.xxhash64(before), F.lit(parts)).alias("part")).applyInArrow(
+        scored, "gram long, power int, log double"
+    )
+
+
+def least_power(runs: DataFrame) -> int:
+    """The power from which on there are at most ``FREQUENT_RUNS`` runs."""
+    room, least = FREQUENT_RUNS, 1 << 30
+    for row in sorted(runs.groupBy("power").count().collect(), reverse=True):  # a few hundred rows
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["power"]
+    return least
+
+
+def build_trie(runs: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> list[Level]:
+    """Levels from the longest contexts down to none; lower counts are sums of the higher ones.
+
+    ``pairs`` has the runs of two bytes of the whole training set with their
+    counts, as those are shared by all parts of the trie.
+    """
+    levels = [summed(runs, counts)]
+    for order in range(ORDER - 1, -1, -1):
+        above, n = levels[-1]
+        levels.append(pairs if order == 1 else summed(above & np.uint64((1 << 8 * (order + 1)) - 1), n))
     made = []
     for order, (runs, counts) in zip(range(ORDER, -1, -1), levels):
         contexts, first = np.unique(runs >> BYTE, return_index=True)
@@ -188,45 +250,48 @@ def log_probability(trie: list[Level], runs: np.ndarray) -> np.ndarray:
 
 
 class RunTable:
-    """The probabilities of all runs of the longest order, hashed for fast lookup; others go through the trie."""
+    """The log10 probabilities of the most frequent runs, given in order, hashed for fast lookup."""
 
-    def __init__(self, trie: list[Level]) -> None:
-        self.trie, runs = trie, trie[0].runs
+    def __init__(self, runs: np.ndarray, power: np.ndarray, logs: np.ndarray) -> None:
+        self.runs, self.logs = runs, logs
         self.bits = max(4, math.ceil(math.log2(2 * len(runs) + 1)))
         self.keys = np.full(1 << self.bits, 2**64 - 1, np.uint64)
-        self.values = np.zeros(1 << self.bits, np.float32)
-        if len(runs):
-            place = self._place(runs)
-            self.keys[place] = runs  # of runs with the same place one stays
-            kept = self.keys[place] == runs
-            self.values[place[kept]] = log_probability(trie, runs[kept])
+        self.values = np.zeros(1 << self.bits, np.float64)
+        by_power = np.argsort(power, kind="stable")  # of runs with the same place the last, most frequent one stays
+        place = self._place(runs[by_power])
+        self.keys[place] = runs[by_power]
+        self.values[place] = logs[by_power]
 
     def _place(self, runs: np.ndarray) -> np.ndarray:
         return ((runs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def find(self, runs: np.ndarray) -> np.ndarray:
+    def find(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each run, 0 if it is not in the table, and the places of those that are not."""
         place = self._place(runs)
         found = self.values[place]
         missing = np.flatnonzero(self.keys[place] != runs)
-        if len(missing):
-            distinct, back = np.unique(runs[missing], return_inverse=True)
-            found[missing] = log_probability(self.trie, distinct)[back]
-        return found
+        at, known = _find(self.runs, runs[missing])
+        found[missing] = 0
+        found[missing[known]] = self.logs[at[known]]
+        return found, missing[~known]
 
 
-def score_parts(texts: DataFrame, frequent: dict[bytes, int], trie: list[Level], total: int, distinct: int) -> DataFrame:
-    """Scores without the words that are not frequent; those are listed for a join with their counts."""
+def score_parts(texts: DataFrame, frequent: dict[bytes, int], table: pa.Table, total: int, distinct: int) -> DataFrame:
+    """Scores without the words and byte runs that are not frequent; those are listed for joins."""
     whole = total + 0.5 * (distinct + 1)
     shares = {word: math.log10((n + 0.5) / whole) for word, n in frequent.items()}
-    model = texts.sparkSession.sparkContext.broadcast((shares, trie))
+    model = texts.sparkSession.sparkContext.broadcast(
+        (shares, table["gram"].to_numpy().view(np.uint64), table["power"].to_numpy().astype(np.int16), table["log"].to_numpy())
+    )
     schema = pa.schema([
         ("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
         ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.binary())),
+        ("rare_runs", pa.list_(pa.int64())),
     ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, levels), row = model.value, TaskContext.get().partitionId() << 33
-        table = RunTable(levels)
+        (known, *runs_), row = model.value, TaskContext.get().partitionId() << 33
+        table = RunTable(*runs_)
         for batch in (part for whole_ in batches for part in slices(whole_)):
             lowered = [text.lower() for text in batch.column(2).to_pylist()]
             tokens, found, base, rare = [], [], [], []
@@ -239,12 +304,18 @@ def score_parts(texts: DataFrame, frequent: dict[bytes, int], trie: list[Level],
                 found.append(len(words) - len(others))
                 base.append(math.fsum(filter(None, values)))
                 rare.append(others)
-            scores = [np.add.reduceat(table.find(runs), starts, dtype=np.float64) for runs, starts in byte_runs(lowered)]
+            scores, rare_runs = [], []
+            for runs, starts in byte_runs(lowered, 1 << 20):
+                logs, missing = table.find(runs)
+                scores.append(np.add.reduceat(logs, starts))
+                ends = np.searchsorted(missing, np.append(starts, len(runs))).astype(np.int32)
+                rare_runs.append(pa.ListArray.from_arrays(ends, runs[missing].view(np.int64)))
             rows = range(row, row + len(lowered))
             row += len(lowered)
-            columns = [rows, batch.column(0), batch.column(1), tokens, found, base, np.concatenate(scores), rare]
+            columns = [rows, batch.column(0), batch.column(1), tokens, found, base, np.concatenate(scores), rare, pa.concat_arrays(rare_runs)]
             yield pa.record_batch([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, schema)], schema=schema)
 
     return texts.select("doc_id", "held_out", "text").mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<binary>"
+        run, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, score double, rare array<binary>, "
+        "rare_runs array<long>"
     )

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetlake.llm import ppm
 from fleetlake.llm.common import id_remainder
 from fleetlake.llm.decontaminate import find_benchmark_items
 from fleetlake.llm.jobs import license_scan_job, tokenizer_path
 from fleetlake.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from fleetlake.llm.packing import encoder, pack_documents, plan
-from fleetlake.llm.ppm import ORDER, build_trie, byte_runs, count_parts, log_probability, score_texts
+from fleetlake.llm.ppm import ORDER, build_trie, byte_runs, log_probability, score_texts, summed
 from fleetlake.llm.quality import isotonic, score_quality
 from fleetlake.llm.word_pieces import PieceCounter, count_pieces, vocabulary
 from tests.llm import brute
@@ -170,9 +171,13 @@ def test_piece_counter_with_a_sparse_vocabulary():
     assert [counter[w] for w in (b"", b"abcd", b"abcx", b"abc", b"abbc", b"abcde", b"x", b"dd")] == [0, 1, 1, 1, 2, 1, 1, 2]
 
 
-def test_byte_model_gives_a_distribution(spark):
-    texts = spark.createDataFrame([(b"abracadabra",), (b"banana band",), (b"",)], "text binary")
-    trie = build_trie(count_parts(texts).filter("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")))
+def whole_trie(texts):
+    runs, counts = summed(np.concatenate([runs for runs, _ in byte_runs(texts)]))
+    return build_trie(runs, counts, summed(runs & np.uint64(0xFFFF), counts))
+
+
+def test_byte_model_gives_a_distribution():
+    trie = whole_trie([b"abracadabra", b"banana band", b""])
     for context in (b"\0\0\0\0\0", b"racad", b"xxana", b"zzzzz", b"bandb"):
         runs = np.array([int.from_bytes(context[-ORDER:] + bytes([b]), "big") for b in range(256)], np.uint64)
         assert (10 ** log_probability(trie, runs)).sum() == pytest.approx(1)
@@ -201,6 +206,20 @@ def test_text_scores(odd_docs, odd_rows, no_docs):
     assert score_texts(no_docs, id_remainder("doc_id", 5) == 1).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [0, 500, 1_000_000])
+def test_every_counted_run_takes_part_in_scores(spark, odd_rows, monkeypatch, frequent):
+    """However few of the runs the tasks hold."""
+    monkeypatch.setattr(ppm, "FREQUENT_RUNS", frequent)
+    rows = [(i, t) for i, t in odd_rows[:40] + odd_rows[-14:] if i is not None]
+    trie = whole_trie([(t or "").encode().lower() for i, t in rows if i % 3])
+    want = Counter()
+    for i, text in rows:
+        (runs, _), = byte_runs([(text or "").encode().lower()])
+        want[i, round(log_probability(trie, runs).sum(), 5)] += 1
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 == 0).collect()
+    assert Counter((r.doc_id, round(r.score, 5)) for r in got) == want
+
+
 def test_isotonic_pools_violators():
     assert isotonic(np.array([0, 2, 1, 4]), np.array([2, 2, 2, 4])).tolist() == [0, 0.75, 0.75, 1]
 
