@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.workspace import scratch_path
+from fleetlake.workspace import remove_folder, scratch_path
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Paths that ``temporary_folder`` has named, for each ``temporary_tables`` block that is open.
+_temporary: list[list[str]] = []
+
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-cases A-Z only; NULL counts as empty."""
@@ -31,11 +35,38 @@ def id_remainder(column: str, divisor: int) -> Column:
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Writes a table to the shared scratch folder and reads it back, which cuts its lineage."""
-    path = scratch_path(df.sparkSession, name)
+    path = temporary_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared scratch folder; an open ``temporary_tables`` block removes it."""
+    path = scratch_path(spark, name)
+    if _temporary:
+        _temporary[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that operators write inside the block once the block is left."""
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in _temporary.pop():
+            remove_folder(spark, path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front if ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def map_batches(df: DataFrame, function: Callable[..., dict[str, object]], schema: str) -> DataFrame:
     """Applies ``function`` to the columns of each Arrow batch, given as lists; it returns the new columns."""
     fields = df.sparkSession.createDataFrame([], schema).schema

@@ -5,7 +5,8 @@ import pytest
 
 from fleetlake.llm import binary_fuse, simhash
 from fleetlake.llm.components import connected_components
-from fleetlake.llm.exact_dedup import find_copies
+from fleetlake.llm import exact_dedup
+from fleetlake.llm.exact_dedup import find_copies, find_copies_since, save_snapshot
 from fleetlake.llm.simhash import fingerprint_links, near_duplicates
 from tests.llm import brute
 
@@ -35,6 +36,21 @@ def test_exact_copies_of_nothing(no_docs):
     assert find_copies(no_docs).count() == 0
 
 
+def test_later_batch_gives_the_groups_of_one_run_over_both(spark, odd_docs, odd_rows, tmp_path):
+    docs = odd_docs.select("doc_id", "text")
+    first, later = docs.filter("doc_id % 3 = 0 OR doc_id < 8"), docs.filter("coalesce(doc_id % 3, 1) <> 0")
+    save_snapshot(first, str(tmp_path / "snapshot"))
+    got = sorted(map(repr, find_copies_since(later, first, str(tmp_path / "snapshot")).collect()))
+    assert got == sorted(map(repr, find_copies(first.unionByName(later)).collect()))
+
+
+def test_without_room_for_filters_all_texts_are_compared(odd_docs, odd_rows, monkeypatch):
+    want = sorted(map(repr, exact_dedup.drop_copies(odd_docs).collect()))
+    monkeypatch.setattr(exact_dedup, "SCREENED_KEYS", 0)
+    assert sorted(map(repr, exact_dedup.drop_copies(odd_docs).collect())) == want
+    assert len(want) == len({text for _, text in brute.exact_groups(odd_rows)})
+
+
 def test_near_duplicates_match_brute_force(odd_docs, odd_rows):
     got = near_duplicates(odd_docs, 3, 2).collect()
     prints = {i: brute.simhash(t) for i, t in odd_rows if i is not None}
