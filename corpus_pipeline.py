@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import decontaminate, exact_dedup, jobs, packing, quality, simhash
-from fleetlake.llm.common import ascii_lower, text_bytes, written
+from fleetlake.llm.common import temporary_tables, text_bytes, unused_name
 from fleetlake.sources.tables import read_table
+from fleetlake.workspace import remove_folder, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -24,20 +25,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the largest doc_id of each group of equal texts."""
-    key = _key(F.sha2(ascii_lower("text"), 256))
-    copies = exact_dedup.find_copies(docs).filter("NOT kept")
-    left = _join(docs, key, copies.select(_key(F.col("text_sha256"))), "left_anti")
-    repeated = written(docs.groupBy(key.alias("key")).count().filter("count > 1").select("key"), "repeated-documents")
-    once = _join(left, key, repeated, "left_semi").withColumn("_key", key).dropDuplicates(["_key"]).drop("_key")
-    return _join(left, key, repeated, "left_anti").unionByName(once)
+    """The document with the largest doc_id of each group of equal texts; of its repeated rows the one with the least text."""
+    return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
     key = _key(F.sha2(text_bytes(), 256))
     groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=3, max_distance=2)
-    return _join(docs, key, groups.filter("doc_id <> component_id").select("doc_id"), "left_anti")
+    return _without(docs, key, groups.filter("doc_id <> component_id").select("doc_id"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,7 +42,7 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str)
     found = decontaminate.find_benchmark_items(
         docs.select(key.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark")
     )
-    return _join(docs, key, found.select("doc_id"), "left_anti")
+    return _without(docs, key, found.select("doc_id"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -64,10 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``."""
-    docs = read_table(spark, tables_dir, "documents")
+    """Applies all stages to ``documents``. Only the result's table stays in the scratch folder."""
+    docs, before = read_table(spark, tables_dir, "documents"), None
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        folder = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            result = stage(spark, docs, tables_dir)
+            result.write.parquet(folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
+        if before:
+            remove_folder(spark, before)
+        before = folder
     return docs
 
 
@@ -77,6 +80,8 @@ def _key(digest: Column) -> Column:
     return F.concat(F.coalesce(number, F.lit("NULL")), F.lit(" "), digest)
 
 
-def _join(docs: DataFrame, key: Column, keys: DataFrame, kind: str) -> DataFrame:
-    named = keys.toDF("_named").distinct().hint("shuffle_hash")
-    return docs.withColumn("_key", key).join(named, F.col("_key") == F.col("_named"), kind).drop("_key")
+def _without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is not among ``keys``."""
+    own, other = unused_name(docs, "document"), unused_name(docs, "dropped")
+    dropped = keys.toDF(other).distinct().hint("shuffle_hash")
+    return docs.withColumn(own, key).join(dropped, F.col(own) == F.col(other), "left_anti").drop(own)
