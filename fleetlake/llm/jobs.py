@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import decontaminate, exact_dedup, license_scan, packing, ppm, quality, simhash, url_filter, word_pieces
-from fleetlake.llm.common import id_remainder
+from fleetlake.llm import (
+    decontaminate, exact_dedup, license_scan, packing, ppm, quality, ranked_search, simhash, token_files, url_filter,
+    word_pieces,
+)
+from fleetlake.llm.common import id_remainder, temporary_folder
 from fleetlake.sources.tables import read_table
 
 
@@ -85,3 +88,19 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many word pieces does each document have?"""
     return word_pieces.count_pieces(read_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def benchmark_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ten documents answer each benchmark item best?"""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where does each document lie in the files of token ids, going by the files themselves?"""
+    folder = temporary_folder(spark, "token-files")
+    token_files.write_tokens(
+        read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), folder
+    )
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
