@@ -14,6 +14,7 @@ are those listed in the table ``files`` beside them.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import uuid
@@ -21,6 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
@@ -32,10 +34,13 @@ from fleetlake.llm.common import slices, text_bytes
 MAGIC = b"TOKPLANE"
 BLOCK = 1 << 16
 ID_BYTES = 4
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+#: Marks the end of a word for the byte pair merges; no letter has this byte.
+WORD_END = "\x00"
+LAST_LATIN = "\u024f"
 FILES = "part int, file string, documents long, ids long"
-#: Bytes of ids in one batch of rows.
-BATCH_BYTES = 8 << 20
+#: Bytes of text that are encoded, and of ids that are returned, at a time.
+TEXT_BYTES = BATCH_BYTES = 4 << 20
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1) -> None:
@@ -55,7 +60,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, writer = word_encoder(content.value), TaskContext.get().partitionId(), None
-        for batch in (part_ for whole in batches for part_ in slices(whole)):
+        for batch in (part_ for whole in batches for part_ in slices(whole, TEXT_BYTES)):
             if batch.num_rows and writer is None:
                 writer = _Writer(folder, f"tokens-{part:06}-{uuid.uuid4().hex[:8]}.bin")
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
@@ -200,12 +205,22 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    latin = _latin_words(json.loads(tokenizer_json)["model"])
     known: dict[bytes, bytes] = {}
 
     def learn(words: Iterable[bytes]) -> None:
-        new = list(words)
-        for word, found in zip(new, tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        others = []
+        for word in words:
+            text = word.decode("utf-8", "replace").lower()
+            if text.isalpha() and max(text) <= LAST_LATIN:
+                known[word] = _packed_ids(latin.encode_ordinary(text + WORD_END))
+            else:
+                others.append(word)
+        for at in range(0, len(others), 1000):
+            some = others[at:at + 1000]
+            texts = [word.decode("utf-8", "replace") for word in some]
+            for word, found in zip(some, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                known[word] = _packed_ids(found.ids)
 
     def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED:
@@ -214,15 +229,35 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
         lower = [text.lower() for text in texts]
         plain = [not any(token in text for token in special) for text in lower]
         split = [text.split() if simple else [] for text, simple in zip(lower, plain)]
-        new = {word for words in split for word in words} - known.keys()
+        new = set().union(*split).difference(known)
         marked = {word for word in new if word[-1:] in b".,;:!?" and word[:-1].isalnum()}
-        learn((new - marked | {word[:-1] for word in marked} | {word[-1:] for word in marked}) - known.keys())
+        learn({part for word in marked for part in (word[:-1], word[-1:]) if part not in known} | (new - marked))
         for word in marked:
             known[word] = known[word[:-1]] + known[word[-1:]]
         return [
             b"".join([known[word] for word in words]) if simple
-            else np.array(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
+            else _packed_ids(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)
             for text, words, simple in zip(texts, split, plain)
         ]
 
     return encode
+
+
+def _latin_words(model: dict) -> tiktoken.Encoding:
+    """Encodes a lower-case word of Latin letters followed by ``WORD_END`` as the tokenizer's merges do.
+
+    In the tokenizer's file a character stands for each byte: itself for visible
+    ones, and those from 256 on for the others in order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+    suffix, ranks = model["end_of_word_suffix"], {}
+    for token, number in model["vocab"].items():
+        word, end = (token[:-len(suffix)], WORD_END) if token.endswith(suffix) else (token, "")
+        if all(char in byte_of for char in word):
+            ranks[bytes(byte_of[char] for char in word) + end.encode()] = number
+    return tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
+
+def _packed_ids(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -45,6 +45,8 @@ def test_words_are_encoded_like_whole_texts(sf001):
     # made up: white space of all kinds, marks, contractions, numbers, composed and special strings
     texts += ["don't STOP. it's 3.14, ok?!", "a b c\x1cd\x85e", "été ́x", "ΟΔΟΣ Σ. σ", "a<|endoftext|>b c",
               "<|ENDOFTEXT|>", "x.. y., 'S 'll.", "İstanbul ẞ ﬁ", "end.\n\n", "\x00 ﻿q", "1st. 2.", "漢字。かな. ok"]
+    make = random.Random(3)
+    texts += ["".join(make.choices("abcdefghijklmnopqrstuvwxyzéèüßñøıİÀŁǅªµK", k=make.randint(1, 12))) for _ in range(3000)]
     assert encode([t.encode() for t in texts]) == [ids_of(tokenizer, t)[:-4] for t in texts]
 
 
