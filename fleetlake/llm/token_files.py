@@ -15,10 +15,12 @@ are those listed in the table ``files`` beside them.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,7 @@ from fleetlake.llm.common import slices, text_bytes
 MAGIC = b"TOKPLANE"
 BLOCK = 1 << 16
 ID_BYTES = 4
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Marks the end of a word for the byte pair merges; no letter has this byte.
 WORD_END = "\x00"
 LAST_LATIN = "\u024f"
@@ -194,6 +196,7 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their token ids as little-endian 32-bit numbers.
 
@@ -201,6 +204,8 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     remembered, without the sentence marks after them. Texts that may hold a
     special token's string are encoded as a whole.
     """
+    # a task has one core, and every further thread would keep memory of its own
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
