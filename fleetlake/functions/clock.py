@@ -36,6 +36,11 @@ def local_wall_clock_minutes(instant: Column, zone: str) -> Column:
     return F.floor(F.unix_seconds(shifted) / 60)
 
 
+def feed_clock(instant: Column, zone: str = "America/Chicago") -> Column:
+    """An instant (TIMESTAMP) as the wall-clock time of the feed (TIMESTAMP_NTZ, whole seconds)."""
+    return utc_wall_clock(F.from_utc_timestamp(instant, zone))
+
+
 def ntz_minutes(clock: Column) -> Column:
     """Minutes since 1970-01-01 00:00 of a zone-less clock time."""
     return F.timestamp_diff("MINUTE", _epoch_ntz(), clock)
