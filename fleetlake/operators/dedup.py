@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def least_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def least_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str], also: Sequence[Column] = ()) -> DataFrame:
     """One row per ``key`` (NULLs equal): the least by ``order``, each ascending, NULLs last.
 
     Strings compare in binary order and ``false`` sorts before ``true``. The
     remaining columns break any tie, so identical rows collapse to one and the
-    choice never depends on input order. Column order is preserved.
+    choice never depends on input order. Column order is preserved. ``also`` adds
+    aggregates over all rows of a key, under the names they have.
     """
     key, order = list(key), list(order)
     rest = [c for c in df.columns if c not in key and c not in order]
@@ -32,10 +33,11 @@ def least_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
         fields.append(F.col(c).isNull().alias(f"o{i}_null"))
         fields.append(F.col(c).alias(f"o{i}"))
     fields.extend(F.col(c).alias(f"r_{c}") for c in rest)
-    best = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_best"))
+    best = df.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_best"), *also)
     picked = {c: F.col(f"_best.o{i}") for i, c in enumerate(order)}
     picked.update({c: F.col(f"_best.r_{c}") for c in rest})
-    return best.select(*[F.col(c) if c in key else picked[c].alias(c) for c in df.columns])
+    more = [c for c in best.columns if c not in key and c != "_best"]
+    return best.select(*[F.col(c) if c in key else picked[c].alias(c) for c in df.columns], *more)
 
 
 def top_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -1,6 +1,7 @@
 import datetime as dt
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,26 @@ def test_failed_write_keeps_stored_rows(spark, pipeline_paths):
     assert spark.read.parquet(f"{root}/quarantine").count() == 1  # the failed run had put it there already
 
 
+def test_merge_finishes_what_a_lost_driver_left_behind(spark, pipeline_paths, monkeypatch):
+    """The commit of a replacement first deletes old leaves; here the driver is lost right after that."""
+    root = pipeline_paths
+
+    def lost(spark, staging, store_root):
+        shutil.rmtree(f"{store_root}/year=2026/month=3/day=2/hour=10/route=20")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr("fleetlake.plans.ingest._replace", lost)
+        with pytest.raises(KeyboardInterrupt):
+            _ingest(spark, root)
+    assert (1, "20") not in {(r.vehicle_id, r.route) for r in read_store(spark, f"{root}/store").collect()}
+    _ingest(spark, root)
+    assert sorted(((r.vehicle_id, r.route) for r in read_store(spark, f"{root}/store").collect()), key=str) == sorted(
+        [(1, "20"), (2, "66"), (3, "20"), (4, "20"), (None, "20")], key=str
+    )
+    assert read_ledger(spark, f"{root}/ledger").count() == 4
+
+
 def test_batch_names_with_special_characters(spark, pipeline_paths):
     root, names = pipeline_paths, ["b:1", "a=b%c", "x+y z"]
     poll = dt.datetime(2026, 3, 2, 18, 5, tzinfo=dt.timezone.utc)
