@@ -4,7 +4,7 @@ Every run of k words in a document votes for the places where the same run
 stands in a licence template. Votes of one copy lie on one diagonal: the
 document position minus the template position is constant. Words put in or left
 out move the rest of the copy to a neighbouring diagonal, so neighbours are
-merged before a span is checked for how much of the template it covers.
+merged before a span is checked for how many of the template's words it has.
 """
 
 from __future__ import annotations
@@ -43,6 +43,10 @@ NOTICES = (
     Template("gpl-3", "this work is licensed under the gnu general public license version 3"),
     Template("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     Template("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    Template("cc-by", "creative commons attribution 4 0"),
+    Template("cc-by", "creative commons attribution 3 0"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    Template("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     Template("proprietary", "all rights reserved"),
 )
 
@@ -54,13 +58,15 @@ def scan_licenses(
     """One row per row of ``docs``: doc_id, n_words and the spans where templates were found.
 
     A span has the template's label, its first and last word (from 0), the share
-    of the template's word runs found there, and whether the whole template
-    stands there word for word. Spans under ``coverage`` are left out. Templates
-    need at least ``gram`` words. Neighbouring diagonals are up to ``drift``
+    of the template's words found there in runs, and whether the whole template
+    stands there word for word. Spans under ``coverage`` are left out, and so are
+    phrases with a word missing. Templates need ``gram`` to 63 words. Neighbouring diagonals are up to ``drift``
     words apart; every exact copy keeps a span of its own. An empty or NULL text
     has no words and no spans.
     """
     spark = docs.sparkSession
+    if not all(gram <= len(t.text.split()) <= 63 for t in templates):
+        raise ValueError(f"templates need {gram} to 63 words")
     rows = [
         (number, t.label, t.phrase, place, len(words) - gram + 1, words[place:place + gram])
         for number, t in enumerate(templates) for words in [t.text.split()] for place in range(len(words) - gram + 1)
@@ -86,7 +92,9 @@ def scan_licenses(
         "diagonal", F.col("at") - F.col("place")
     )
     lines = votes.groupBy("row", "doc_id", "n_words", "template", "label", "phrase", "size", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+        # a bit for each word of the template that a run has met
+        F.bit_or(F.expr(f"shiftleft({(1 << gram) - 1}L, place)")).alias("met"),
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     whole = F.col("votes") == F.col("size")
@@ -94,11 +102,11 @@ def scan_licenses(
     merged = lines.withColumn("exact", F.coalesce(whole, F.lit(False))).withColumn(
         "span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along)
     ).groupBy("row", "doc_id", "n_words", "template", "label", "phrase", "size", "span").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact")
+        F.bit_or("met").alias("met"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("exact").alias("exact")
     )
-    share = F.least(F.col("votes") / F.greatest("size", F.col("last") - F.col("first") + 1), F.lit(1.0))
+    share = F.bit_count("met") / (F.greatest(F.col("size"), F.col("last") - F.col("first") + 1) + gram - 1)
     found = F.when(
-        F.col("template").isNotNull() & (share >= coverage),
+        F.col("template").isNotNull() & (share >= coverage) & (F.col("exact") | ~F.col("phrase")),
         F.struct(
             "label", F.col("first").cast("bigint").alias("first_word"),
             (F.col("last") + gram - 1).cast("bigint").alias("last_word"), share.alias("coverage"), "exact", "phrase",

@@ -72,6 +72,18 @@ def test_licenses(spark):
     }
 
 
+def test_one_changed_word_keeps_the_label(spark, no_docs):
+    """Made-up notices with one word replaced, other licences and versions, and a very long text around one."""
+    changed = {t.label: t.text.split() for t in NOTICES if len(t.text.split()) > 8}
+    rows = [(i, " ".join([*w[:5], "other", *w[6:]]), "?") for i, w in enumerate(changed.values())]
+    rows += [(90, "Creative Commons Attribution 3.0", "?"), (91, "the MIT license, Apache License Version 1.1", "?"),
+             (92, "word " * 300_000 + " ".join(changed["isc"]), "?")]
+    got = {r.doc_id: {s.label for s in r.spans} for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()}
+    assert all(label in got[i] for i, label in enumerate(changed))
+    assert (got[90], got[91], got[92]) == ({"cc-by"}, set(), {"isc"})
+    assert scan_licenses(no_docs).collect() == []
+
+
 def test_license_counts_match_a_plain_search(spark, sf001):
     rows = {r.doc_id: r for r in license_scan_job(spark, sf001).collect()}
     for doc_id, text in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect():
