@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.plans.feeds import land_vehicle_responses, landed_vehicle_responses
-from fleetlake.plans.ingest import ingest_pending, list_landed_documents
+from fleetlake.plans.ingest import ingest_pending, list_landed_documents, list_manifests, unfinished_manifests
 from fleetlake.schemas import POSITIONS_SCHEMA, VEHICLE_ENVELOPE
 from fleetlake.sources.jdbc import jdbc_ready
 from fleetlake.sources.store import read_ledger, read_store, write_store
@@ -93,7 +93,7 @@ def test_ingest_merge_rules(spark, pipeline_paths):
 
 def test_landed_keys_and_relanding(spark, pipeline_paths):
     root = pipeline_paths
-    keys = sorted(r.object_key for r in list_landed_documents(spark, f"{root}/raw").collect())
+    keys = sorted(r.object_key for r in list_landed_documents(spark, list_manifests(spark, f"{root}/raw")).collect())
     assert keys[0] == "raw/transit/vehicles/year=2026/month=03/day=02/hour=16/batch=b1/vehicles.json"
     assert len(keys) == 4
     # a made-up retried poll later in the same hour replaces the slot's document
@@ -102,7 +102,24 @@ def test_landed_keys_and_relanding(spark, pipeline_paths):
     land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([retry], RESPONSES)), f"{root}/raw")
     docs = glob.glob(f"{root}/raw/year=2026/month=03/day=02/hour=16/batch=b1/*.txt")
     assert len(docs) == 1 and '"vid":"8"' in open(docs[0]).read()
-    assert len(list_landed_documents(spark, f"{root}/raw").collect()) == 4
+    assert len(list_landed_documents(spark, list_manifests(spark, f"{root}/raw")).collect()) == 4
+
+
+def test_finished_manifests_are_not_read_again(spark, pipeline_paths):
+    root = pipeline_paths
+
+    def run():
+        open_ = len(unfinished_manifests(spark, f"{root}/raw", f"{root}/ledger"))
+        return open_, ingest_pending(spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine").documents
+
+    assert run() == (1, 4)
+    assert run() == (0, 0)
+    later = (10, "b5", dt.datetime(2026, 3, 2, 17, 5, tzinfo=dt.timezone.utc),  # made up, as are all polls here
+             {"vehicle": [_vehicle("9", "20260302 11:00", "20")], "error": None})
+    land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([later], RESPONSES)), f"{root}/raw")
+    assert run() == (1, 1)
+    assert run() == (0, 0)
+    assert read_ledger(spark, f"{root}/ledger").count() == 5
 
 
 def test_jdbc_ready_drops_intervals(spark):
