@@ -21,12 +21,15 @@ from tests.llm import brute
 
 
 def contained(text, item, k=5):
-    def shingles(t):
-        w = [x for x in re.split(r"[\W_]+", (t or "").lower()) if x]
-        return {tuple(w[i:i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
+    def words(t):
+        return [x for x in re.split(r"[\W_]+", (t or "").lower()) if x]
 
-    own = shingles(item)
-    return len(own & shingles(text)) / len(own) if own else 0
+    def shingles(w, k):
+        return {tuple(w[i:i + k]) for i in range(len(w) - k + 1)} if k else set()
+
+    width = min(k, len(words(item)))
+    own = shingles(words(item), width)
+    return len(own & shingles(words(text), width)) / len(own) if own else 0
 
 
 def test_benchmark_items_match_brute_force(spark, odd_docs, odd_rows):
@@ -36,6 +39,7 @@ def test_benchmark_items_match_brute_force(spark, odd_docs, odd_rows):
     items = [
         (0, " ".join(split[10:40])), (1, changed), (2, texts[3]), (3, "two words"), (4, ""), (5, None),
         (6, " ".join(texts[72].split()[-30:])), (7, "Two, Words!"), (8, " ".join(["new"] * 3 + split[10:20])),
+        (9, " ".join(texts[72].split()[30_000:30_003])), (10, split[7]), (11, " ".join(split[20:26])), (12, " ".join(split[3:7])),
     ]
     rows = find_benchmark_items(odd_docs, spark.createDataFrame(items + items[:2], "item_id long, text string")).collect()
     want = {
