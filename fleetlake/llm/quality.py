@@ -8,6 +8,7 @@ turns raw scores into shares of good documents.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,8 +23,12 @@ FEATURES = 200
 BINS = 2000
 STATISTICS = (
     "log_bytes", "log_words", "upper", "digit", "other_letter", "space", "line", "stop", "symbol", "mean_word",
-    "distinct", "repeated", "marked_words", "capital_words", "single_symbols",
+    "distinct", "repeated", "marked_words", "capital_words", "mark_only_words",
 )
+MARKS = string.punctuation.encode()
+#: Marks that words of plain prose often end in.
+CLOSING = b".,;:?'\")"
+UNUSUAL = bytes(set(MARKS) - set(CLOSING))
 #: ASCII classes as shares of a text's bytes: capitals, digits, bytes beyond ASCII, blanks, line ends, sentence marks, other marks.
 CLASSES = (
     range(65, 91), range(48, 58), range(128, 256), (32, 9), (10, 13), tuple(b".,;:?'-"), tuple(b'!"#$%&()*+/<=>@[\\]^_`{|}~'),
@@ -107,9 +112,10 @@ def statistics(text: bytes) -> list[float]:
     starts = bytes([word[0] for word in words])
     return [
         np.log1p(len(text)), np.log1p(len(words)), *[counts[list(c)].sum() / size for c in CLASSES],
-        min(size / n, 50.0), len(set(words)) / n, sum(map(bytes.__eq__, words, words[1:])) / n,
-        (len(ends) - len(ends.translate(None, b"!#$%&*|"))) / n,
-        (len(starts) - len(starts.translate(None, bytes(range(65, 91))))) / n, words.count(b"|") / n,
+        np.log(size / n), len(set(words)) / n, sum(map(bytes.__eq__, words, words[1:])) / n,
+        (len(ends) - len(ends.translate(None, UNUSUAL))) / n,
+        (len(starts) - len(starts.translate(None, bytes(range(65, 91))))) / n,
+        (len(words) - len(text.translate(None, MARKS).split())) / n,
     ]
 
 

@@ -15,7 +15,7 @@ from fleetlake.llm.jobs import license_scan_job, tokenizer_path
 from fleetlake.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from fleetlake.llm.packing import encoder, pack_documents, plan
 from fleetlake.llm.ppm import ORDER, build_trie, byte_runs, log_probability, score_texts, summed
-from fleetlake.llm.quality import isotonic, score_quality
+from fleetlake.llm.quality import FEATURES, fit, fourier, isotonic, learned, score_quality, statistics, text_statistics
 from fleetlake.llm.word_pieces import PieceCounter, count_pieces, vocabulary
 from tests.llm import brute
 
@@ -249,3 +249,31 @@ def test_quality_on_held_out_labels(spark, sf001, odd_docs, no_docs):
     assert score_quality(odd_docs, labels, ~held_out).filter("score BETWEEN 0 AND 1").count() == odd_docs.count()
     assert {r.score for r in score_quality(odd_docs, labels.limit(0), ~held_out).collect()} == {1.0}
     assert score_quality(no_docs, labels, ~held_out).count() == 0
+
+
+def test_quality_does_not_hang_on_certain_marks(spark, sf001):
+    """Held-out documents get about the same scores if other marks stand where the training documents have theirs."""
+    labels, held_out = spark.read.parquet(f"{sf001}/labels.parquet"), id_remainder("doc_id", 4) == 2
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = learned(text_statistics(docs), labels, ~held_out)
+    rows = docs.filter(held_out).join(labels, "doc_id").select("text", "quality").collect()
+
+    def right(marks):
+        table = str.maketrans("!#$%&*|", marks)
+        scores = model.share([statistics((r.text or "").translate(table).encode()) for r in rows])
+        return np.mean([(s >= 0.7) == r.quality for s, r in zip(scores, rows) if not r.quality])
+
+    assert min(right("@^~+=<>"), right("/{}[~<_")) > right("!#$%&*|") - 0.02
+
+
+def test_quality_fit_is_a_ridge_regression(spark):
+    """Against one computed from all rows at once; the statistics are made up."""
+    random = np.random.default_rng(3)
+    rows = [(i, random.normal(i % 2, 1, 15).tolist(), i % 2) for i in range(600)]
+    model = fit(spark.createDataFrame(rows, "doc_id long, statistics array<double>, quality int"), ridge=1e-3)
+    every = np.array([s for _, s, _ in rows])
+    used = [(s, q) for i, s, q in rows if zlib.crc32(str(i).encode()) % 1000 // 4 % 5]
+    x = fourier((np.array([s for s, _ in used]) - every.mean(0)) / every.std(0))
+    penalty = np.sqrt(1e-3 * len(used) / FEATURES) * np.eye(x.shape[1])
+    plain = np.linalg.lstsq(np.vstack([x, penalty]), np.array([q for _, q in used] + [0] * x.shape[1]), rcond=None)[0]
+    assert model.weights == pytest.approx(plain, abs=1e-6)
