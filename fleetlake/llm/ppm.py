@@ -8,7 +8,8 @@ bytes already ruled out are excluded. Counts cover the whole training set, and
 every run of bytes that was counted takes part. The trie is cut by the two bytes
 before the predicted one: the part for some of these pairs holds all longer
 contexts that end in them, so parts are built and asked apart from each other.
-Tasks that score texts hold the results for the most frequent runs; the others
+A pair with too many runs for one part is cut by the byte before it, and so on;
+parts then share the counts of the shorter context. Tasks that score texts hold the results for the most frequent runs; the others
 are joined.
 """
 
@@ -33,6 +34,8 @@ PART_RUNS = 1_000_000
 FREQUENT_WORDS = 500_000
 BYTE = np.uint64(8)
 
+Runs = tuple[np.ndarray, np.ndarray]  # distinct byte runs in order, and their counts
+
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """One row per row of ``docs``: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
@@ -103,14 +106,14 @@ def count_parts(texts: DataFrame) -> DataFrame:
     return texts.select("text", learn.alias("learn")).mapInArrow(run, "word binary, gram long, n long, held long")
 
 
-def counted_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def counted_runs(texts: list[bytes]) -> Runs:
     """The distinct runs of some texts with their counts, summed block by block to bound a task's memory."""
     parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64)), *[summed(runs) for runs, _ in byte_runs(texts)]]
     runs, counts = map(np.concatenate, zip(*parts))
     return summed(runs, counts)
 
 
-def summed(runs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def summed(runs: np.ndarray, counts: np.ndarray | None = None) -> Runs:
     """The distinct runs in order, and the sums of their counts (how often each occurs, if there are none)."""
     if counts is None:
         runs = np.sort(runs)
@@ -164,23 +167,56 @@ class Level:
 
 def run_scores(grams: DataFrame) -> DataFrame:
     """(gram, power, log) for each run: how frequent it is in all texts, as a power, and the log10 of its last byte's probability."""
-    last = F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")
-    table = grams.filter("n > 0").groupBy(last).agg(F.sum("n").alias("n")).toArrow()  # at most 65,536 rows
-    pairs = grams.sparkSession.sparkContext.broadcast(
-        summed(table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
-    )
-    parts = max(grams.count() // PART_RUNS + 1, int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    before = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
+    # several parts for each task, so that tasks get about the same number of runs
+    total = grams.count()
+    parts = max(total // PART_RUNS + 1, 4 * int(grams.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    divided, shared = divide_runs(grams, parts, room=total // parts + 1)
+    common = grams.sparkSession.sparkContext.broadcast(shared)
 
     def scored(part: pa.Table) -> pa.Table:
         runs, n = part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy()
-        trie = build_trie(runs[n > 0], n[n > 0], pairs.value)
         power = np.floor(8 * np.log2(n + part["held"].to_numpy())).astype(np.int32)
-        return pa.table({"gram": part["gram"], "power": power, "log": log_probability(trie, runs)})
+        return pa.table({
+            "gram": part["gram"], "power": power, "log": log_probability(build_trie(runs, n, common.value), runs),
+        })
 
-    return grams.groupBy(F.pmod(F.xxhash64(before), F.lit(parts)).alias("part")).applyInArrow(
-        scored, "gram long, power int, log double"
-    )
+    return divided.groupBy("part").applyInArrow(scored, "gram long, power int, log double")
+
+
+def divide_runs(grams: DataFrame, parts: int, room: int) -> tuple[DataFrame, dict[int, Runs]]:
+    """Adds the part of the trie that each run belongs to, and gives the runs that parts share, by order.
+
+    A run goes by its shortest context, of two bytes or more, that at most ``room``
+    runs have in common, and is shared after the shorter ones. With an even share of all runs as room,
+    there are fewer than ``parts`` of those for each order, with up to 256 bytes after each.
+    """
+
+    def last(run: str, size: int) -> Column:
+        return F.col(run).bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+    pairs = _runs(grams.filter("n > 0").groupBy(last("gram", 2).alias("run")).agg(F.sum("n").alias("n")))  # at most 65,536
+    shared = {0: summed(pairs[0] & np.uint64(0xFF), pairs[1]), 1: pairs}
+    divided = grams.withColumns({"before": F.shiftright("gram", 8), "crowded": F.lit(True)}).withColumn("key", last("before", 2))
+    for order in range(2, ORDER):
+        runs = divided.filter("crowded").groupBy(last("gram", order + 1).alias("run")).agg(
+            F.sum("n").alias("n"), F.count("*").alias("size")
+        )
+        crowded = written(
+            runs.groupBy(F.shiftright("run", 8).alias("context")).agg(
+                F.sum("size").alias("size"), F.collect_list(F.struct("run", "n")).alias("runs")
+            ).filter(F.col("size") > room).select("context", "runs"), "crowded-contexts",
+        )
+        shared[order] = _runs(crowded.select(F.inline("runs")).filter("n > 0"))
+        divided = divided.join(F.broadcast(crowded.select("context")), last("before", order) == F.col("context"), "left")
+        divided = divided.withColumn("crowded", F.col("context").isNotNull()).withColumn(
+            "key", F.when(F.col("crowded"), last("before", order + 1)).otherwise(F.col("key"))
+        ).drop("context")
+    return divided.select("gram", "n", "held", F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part")), shared
+
+
+def _runs(counts: DataFrame) -> Runs:
+    table = counts.select("run", "n").toArrow()
+    return summed(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
 
 def least_power(runs: DataFrame) -> int:
@@ -194,16 +230,19 @@ def least_power(runs: DataFrame) -> int:
     return least
 
 
-def build_trie(runs: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray]) -> list[Level]:
+def build_trie(runs: np.ndarray, counts: np.ndarray, shared: dict[int, Runs]) -> list[Level]:
     """Levels from the longest contexts down to none; lower counts are sums of the higher ones.
 
-    ``pairs`` has the runs of two bytes of the whole training set with their
-    counts, as those are shared by all parts of the trie.
+    ``shared`` has, by order, the runs of the whole training set after those
+    contexts that other parts of the trie count as well.
     """
-    levels = [summed(runs, counts)]
+    levels = [summed(runs[counts > 0], counts[counts > 0])]
     for order in range(ORDER - 1, -1, -1):
-        above, n = levels[-1]
-        levels.append(pairs if order == 1 else summed(above & np.uint64((1 << 8 * (order + 1)) - 1), n))
+        mask = np.uint64((1 << 8 * (order + 1)) - 1)
+        level = levels[-1][0] & mask, levels[-1][1]
+        if order in shared:
+            level = completed(level, shared[order], np.unique((runs & mask) >> BYTE))
+        levels.append(summed(*level))
     made = []
     for order, (runs, counts) in zip(range(ORDER, -1, -1), levels):
         contexts, first = np.unique(runs >> BYTE, return_index=True)
@@ -218,6 +257,15 @@ def build_trie(runs: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np
     return made
 
 
+def completed(own: Runs, shared: Runs, contexts: np.ndarray) -> Runs:
+    """The runs of one part, with all shared ones after any of ``contexts`` in place of its own."""
+    first, end = np.searchsorted(shared[0], contexts << BYTE), np.searchsorted(shared[0], (contexts + np.uint64(1)) << BYTE)
+    found = end > first
+    rows = np.concatenate([np.zeros(0, np.int64), *map(np.arange, first[found], end[found])])
+    alone = ~np.isin(own[0] >> BYTE, contexts[found])
+    return np.concatenate([own[0][alone], shared[0][rows]]), np.concatenate([own[1][alone], shared[1][rows]])
+
+
 def _find(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(sorted_keys):
         return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)

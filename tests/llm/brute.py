@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+from collections import Counter, defaultdict
+from math import log10
 
 import xxhash
 
@@ -45,3 +47,34 @@ def exact_groups(rows):
         (i, hashlib.sha256(t.encode()).hexdigest()): (max(ids, key=lambda x: (x is not None, x)), len(ids))
         for t, ids in groups.items() for i in ids
     }
+
+
+def byte_contexts(texts, order):
+    """What follows each context of up to ``order`` bytes; zero bytes stand before a text and one ends it."""
+    after = defaultdict(Counter)
+    for text in texts:
+        data = bytes(order) + text + b"\0"
+        for i in range(order, len(data)):
+            for size in range(order + 1):
+                after[data[i - size:i]][data[i]] += 1
+    return after
+
+
+def byte_score(after, text, order):
+    """log10 of a text's probability: escapes to shorter contexts, without the bytes that longer ones have ruled out."""
+    data, score = bytes(order) + text + b"\0", 0.0
+    for i in range(order, len(data)):
+        out = set()
+        for size in range(order, -1, -1):
+            counts = {b: n for b, n in after.get(data[i - size:i], {}).items() if b not in out}
+            if not counts:
+                continue
+            whole = 2 * sum(counts.values())
+            if data[i] in counts:
+                score += log10((2 * counts[data[i]] - 1) / whole)
+                break
+            score += log10(len(counts) / whole)
+            out |= set(counts)
+        else:
+            score -= log10(256 - len(out))
+    return score

@@ -1,3 +1,4 @@
+import random
 import re
 import zlib
 from collections import Counter
@@ -14,7 +15,7 @@ from fleetlake.llm.decontaminate import find_benchmark_items
 from fleetlake.llm.jobs import license_scan_job, tokenizer_path
 from fleetlake.llm.license_scan import NOTICES, PHRASES, scan_licenses
 from fleetlake.llm.packing import encoder, pack_documents, plan
-from fleetlake.llm.ppm import ORDER, build_trie, byte_runs, log_probability, score_texts, summed
+from fleetlake.llm.ppm import ORDER, build_trie, byte_runs, divide_runs, log_probability, score_texts, summed
 from fleetlake.llm.quality import FEATURES, fit, fourier, isotonic, learned, score_quality, statistics, text_statistics
 from fleetlake.llm.word_pieces import PieceCounter, count_pieces, vocabulary
 from tests.llm import brute
@@ -189,7 +190,7 @@ def test_piece_counter_with_a_sparse_vocabulary():
 
 def whole_trie(texts):
     runs, counts = summed(np.concatenate([runs for runs, _ in byte_runs(texts)]))
-    return build_trie(runs, counts, summed(runs & np.uint64(0xFFFF), counts))
+    return build_trie(runs, counts, {})
 
 
 def test_byte_model_gives_a_distribution():
@@ -236,6 +237,23 @@ def test_every_counted_run_takes_part_in_scores(spark, odd_rows, monkeypatch, fr
     assert Counter((r.doc_id, round(r.score, 5)) for r in got) == want
 
 
+def test_one_pair_of_bytes_before_most_runs(spark):
+    """Made-up texts in which nearly every third byte follows "ab": its runs are divided, and scores stay those of the plain model."""
+    make = random.Random(3)
+    texts = ["".join("ab" + make.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(make.randint(0, 120))) for _ in range(60)]
+    rows = list(enumerate([*texts, "", "b", "plain words", "ab" * 50, "été"]))
+    runs, counts = summed(np.concatenate([r for r, _ in byte_runs([t.encode() for _, t in rows])]))
+    grams = spark.createDataFrame(zip(runs.tolist(), counts.tolist(), [0] * len(runs)), "gram long, n long, held long")
+    divided, shared = divide_runs(grams, parts=1 << 20, room=100)
+    assert divided.count() == len(runs)
+    assert divided.groupBy("part").count().agg(F.max("count")).first()[0] <= 100 < divided.filter("gram >> 8 & 65535 = 24930").count()
+    assert all(len(shared[order][0]) for order in (0, 1, 2))
+
+    model = brute.byte_contexts([t.encode() for i, t in rows if i % 3], ORDER)
+    got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 3 == 0).collect()}
+    assert got == pytest.approx({i: brute.byte_score(model, t.encode(), ORDER) for i, t in rows})
+
+
 def test_isotonic_pools_violators():
     assert isotonic(np.array([0, 2, 1, 4]), np.array([2, 2, 2, 4])).tolist() == [0, 0.75, 0.75, 1]
 
