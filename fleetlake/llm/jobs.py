@@ -11,7 +11,7 @@ from fleetlake.llm import (
     decontaminate, exact_dedup, license_scan, packing, ppm, quality, ranked_search, simhash, token_files, url_filter,
     word_pieces,
 )
-from fleetlake.llm.common import id_remainder, temporary_folder
+from fleetlake.llm.common import id_remainder, temporary_folder, written
 from fleetlake.sources.tables import read_table
 
 
@@ -31,8 +31,10 @@ def exact_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_urls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """May a page be used, going by its URL?"""
-    return url_filter.judge_urls(read_table(spark, tables_dir, "pages"))
+    """May a page be used, going by its URL and by how good the texts of pages with similar URLs are?"""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", url_filter.page_text(F.col("html")).alias("text"))
+    marked = quality.mark_bad(pages, read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return url_filter.judge_urls(written(marked, "marked-pages"), bad=F.col("bad"))
 
 
 def benchmark_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,6 +89,27 @@ def good_documents(docs: DataFrame, labels: DataFrame, learn: Column, threshold:
     return docs.mapInArrow(run, docs.schema)
 
 
+def mark_bad(texts: DataFrame, docs: DataFrame, labels: DataFrame, threshold: float = 0.7, most: int = 20_000) -> DataFrame:
+    """``texts`` with ``bad`` in place of ``text``: whether the text scores below ``threshold``.
+
+    The classifier learns from at most ``most`` labelled rows of ``docs``, chosen by
+    a hash of their doc_id. A NULL text is an empty one; without labels no text is bad.
+    """
+    chosen = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality").orderBy(
+        F.xxhash64("doc_id"), "doc_id", "quality"
+    ).limit(most)
+    known = text_statistics(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"))
+    model = texts.sparkSession.sparkContext.broadcast(learned(known, chosen, F.lit(True)))
+    kept = [name for name in texts.columns if name != "text"]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            scores = model.value.share([statistics(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()])
+            yield batch.select(kept).append_column("bad", pa.array(scores < threshold))
+
+    return texts.mapInArrow(run, texts.drop("text").schema.add("bad", "boolean"))
+
+
 def learned(known: DataFrame, labels: DataFrame, learn: Column) -> Model:
     """The model fitted to the labelled rows of ``known`` (doc_id, statistics) where ``learn`` holds."""
     marked = labels.filter("quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.common import UPPER, written
 
+#: What makes a text of a page, in this order: no elements around the article, lines where blocks end, no tags, single blanks.
+MARKUP = (
+    (r"(?is)<(head|script|style|nav|header|footer)\b.*?</\1\s*>|<!--.*?-->", " "),
+    (r"(?i)<br\b[^>]*>|</(p|div|li|tr|h[1-6])\s*>", "\n"), ("<[^>]*>", ""), (r"[ \t\r]+", " "), (r" ?\n\s*", "\n"), (r"^\s+|\s+$", ""),
+)
 VARIABLE = r"[0-9a-fA-F]{8,}(-[0-9a-fA-F]{4,})*|[0-9]+"
 
 
@@ -32,18 +37,21 @@ RULES = (
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = RULES, depth: int = 4, weight: float = 4.0, reject: float = 0.8
+    pages: DataFrame, rules: Sequence[Rule] = RULES, bad: Column | None = None, depth: int = 4, weight: float = 4.0,
+    reject: float = 0.8,
 ) -> DataFrame:
     """One row per row of ``pages``: page_id, host, path, rule, verdict, template, purity.
 
-    The longest rule that fits decides; the pages it decides label the tree for
-    all others. A template's purity is the bad share of its labelled pages, drawn
+    The longest rule that fits decides, and the templates decide on all other
+    pages. ``bad``, a condition on the columns of ``pages``, labels the tree; where
+    it is NULL, a page has no label. A template's purity is the bad share of its labelled pages, drawn
     towards that of the same template on all hosts, and that towards one half,
-    by ``weight`` pages each; from ``reject`` on its pages are blocked. Segments
+    by ``weight`` pages each; from ``reject`` on its pages are blocked. Without labels none are. Segments
     below ``depth`` count as one. A URL that is NULL or has no ``://`` has an
     empty host and path and is judged like any other.
     """
-    urls = pages.select("page_id", *_host_and_path(F.col("url")))
+    label = F.lit(None).cast("boolean") if bad is None else bad
+    urls = pages.select("page_id", *_host_and_path(F.col("url")), label.alias("bad_page"))
     judged = urls.withColumn("rule", _longest_rule(rules)).withColumn(
         "ruled", F.coalesce(*[F.when(F.col("rule") == r.pattern, F.lit(r.verdict)) for r in rules], F.lit(None))
     )
@@ -52,7 +60,7 @@ def judge_urls(
     levels = [f"s{i}" for i in range(depth)]
     tree = written(
         shaped.groupBy("host", *levels).agg(
-            F.count("ruled").alias("labelled"), F.count(F.when(F.col("ruled") == "block", 1)).alias("bad")
+            F.count("bad_page").alias("labelled"), F.count_if("bad_page").alias("bad")
         ), "path-tree",
     )
     leaves = tree.select("host", *levels, *[F.col(s).alias(f"t{s}") for s in levels], "labelled", "bad")
@@ -97,6 +105,16 @@ def merge_siblings(leaves: DataFrame, level: int, levels: list[str]) -> DataFram
     ).drop("similar")
 
 
+def page_text(html: Column) -> Column:
+    """The words of a page without markup, menus and footers."""
+    text = html
+    for pattern, instead in MARKUP:
+        text = F.regexp_replace(text, pattern, instead)
+    for name, sign in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("nbsp", " "), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(sign))
+    return text
+
+
 def _host_and_path(url: Column) -> tuple[Column, Column]:
     after = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
     host = F.translate(F.regexp_extract(after, r"^[^/?#]*", 0), UPPER, UPPER.lower())

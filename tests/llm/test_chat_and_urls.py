@@ -1,9 +1,11 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.llm.chat_format import Template, digest_conversations, format_conversations
-from fleetlake.llm.url_filter import RULES, judge_urls
+from fleetlake.llm.quality import mark_bad
+from fleetlake.llm.url_filter import RULES, judge_urls, page_text
 
 
 @pytest.mark.parametrize("text", [
@@ -52,7 +54,7 @@ def test_url_rules_and_templates(spark):
     urls = list(fixed) + [f"http://shop.net/fr/item/{i}" for i in range(40)] + [f"http://shop.net/en/item/{i}" for i in range(9)] \
         + [f"http://other.org/fr/item/{i}" for i in range(3)]
     pages = spark.createDataFrame([(i, u, "?") for i, u in enumerate(urls + urls[:1])], "page_id long, url string, template string")
-    got = {r.page_id: r for r in judge_urls(pages).collect()}
+    got = {r.page_id: r for r in judge_urls(pages, bad=F.col("url").contains("/fr/")).collect()}
     assert len(got) == len(urls) + 1
     for i, url in enumerate(fixed):
         host, path, rule, verdict = fixed[url]
@@ -61,3 +63,42 @@ def test_url_rules_and_templates(spark):
     assert {r.verdict for r in got.values() if "/fr/item" in r.path} == {"block"}
     assert {r.verdict for r in got.values() if "/en/item" in r.path} == {"allow"}
     assert judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_labels_decide_where_no_rule_fits(spark):
+    """Made-up pages: a template's purity is the smoothed share of its own bad pages, whatever rules say about other hosts."""
+    rows = [(f"http://shop.org/spam/{i}", i % 10 != 0) for i in range(40)] + [(f"http://shop.org/en/{i}", i % 10 == 0) for i in range(40)]
+    rows += [("http://m.example.com/en/1", True)] * 30 + [("http://new.org/other", None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, bad boolean")
+    got = {r.page_id: r for r in judge_urls(pages, bad=F.col("bad")).collect()}
+    templates = {(r.host, r.template): [] for r in got.values()}
+    for i, r in got.items():
+        templates[r.host, r.template].append(rows[i][1])
+
+    def smoothed(labels, prior):
+        known = [x for x in labels if x is not None]
+        return (sum(known) + 4 * prior) / (len(known) + 4)
+
+    for (host, template), labels in templates.items():
+        everywhere = [x for (_, t), own in templates.items() if t == template for x in own]
+        want = smoothed(labels, smoothed(everywhere, 0.5))
+        assert {round(r.purity, 9) for r in got.values() if (r.host, r.template) == (host, template)} == {round(want, 9)}
+    verdicts = {(r.host, r.path.split("/")[1]): r.verdict for r in got.values()}
+    assert verdicts == {
+        ("shop.org", "spam"): "block", ("shop.org", "en"): "allow", ("m.example.com", "en"): "block", ("new.org", "other"): "allow",
+    }
+    assert {r.verdict for r in judge_urls(pages).filter("rule IS NULL").collect()} == {"allow"}
+
+
+def test_pages_are_labelled_by_their_text(spark):
+    """Made-up documents of two kinds, and pages that hold such texts."""
+    plain, junk = "The small cat sat on the old mat and slept. ", "x$$ 99## ZZ%% 7&& "
+    docs = spark.createDataFrame([(i, (junk if i % 2 else plain) * (1 + i % 9)) for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 AS int) AS quality")
+    html = [f"<nav>{junk}</nav><p>{plain * 5}</p><!-- {junk} -->", f"<script>{plain}</script><b>{junk.replace('&', '&amp;') * 5}</b>", "", None]
+    pages = spark.createDataFrame(list(enumerate(html)), "page_id long, html string").select("page_id", page_text(F.col("html")).alias("text"))
+    assert pages.filter("page_id = 1").first().text.split() == (junk * 5).split()
+    got = {r.page_id: r.bad for r in mark_bad(pages, docs, labels).collect()}
+    assert (got[0], got[1]) == (False, True) and set(got) == {0, 1, 2, 3}
+    assert not any(r.bad for r in mark_bad(pages, docs, labels.limit(0)).collect())
+    assert mark_bad(pages.limit(0), docs, labels).count() == 0
