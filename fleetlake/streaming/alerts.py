@@ -21,6 +21,7 @@ from fleetlake.operators.series import with_neighbours
 from fleetlake.plans.feeds import typed_positions, vehicle_elements
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.store import glob_folders
+from fleetlake.sources.tables import read_table, table_source
 from fleetlake.streaming.ingest import ANY_AGE
 from fleetlake.workspace import scratch_path
 
@@ -128,7 +129,7 @@ def read_alerts(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_delay_alerts_job(spark: SparkSession, tables: str) -> DataFrame:
     """When did each vehicle become delayed, going by all responses read as a stream?"""
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/vehicle_responses.parquet").schema
+    schema = read_table(spark, tables, "vehicle_responses").schema
     table = scratch_path(spark, "delay-alerts")
-    delay_alerts_stream(spark, tables, schema, table, "vehicle_responses.parquet")
+    delay_alerts_stream(spark, table_source(tables, "vehicle_responses"), schema, table)
     return read_alerts(spark, table)

@@ -19,7 +19,7 @@ from fleetlake.functions.clock import feed_clock, seconds_between
 from fleetlake.plans.feeds import typed_positions, vehicle_elements
 from fleetlake.schemas import POSITION_KEY
 from fleetlake.sources.store import glob_folders, path_exists
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import read_table, table_source
 from fleetlake.streaming.ingest import ANY_AGE
 from fleetlake.workspace import scratch_path
 
@@ -103,9 +103,9 @@ def read_silences(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_silent_vehicles_job(spark: SparkSession, tables: str) -> DataFrame:
     """Which vehicles have been silent for 24 hours, going by the stored positions and all responses read as a stream?"""
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/vehicle_responses.parquet").schema
+    schema = read_table(spark, tables, "vehicle_responses").schema
     table = scratch_path(spark, "silent-vehicles")
     silent_vehicles_stream(
-        spark, read_table(spark, tables, "vehicle_positions"), tables, schema, table, "vehicle_responses.parquet"
+        spark, read_table(spark, tables, "vehicle_positions"), table_source(tables, "vehicle_responses"), schema, table
     )
     return read_silences(spark, table)

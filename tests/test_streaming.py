@@ -1,7 +1,7 @@
 import pytest
 
 from fleetlake.plans.expected_sql import expected_sql
-from fleetlake.streaming import reports
+from fleetlake.streaming import alerts, reports, silence
 from tests.oracle import assert_same_rows
 
 
@@ -17,3 +17,15 @@ def test_running_counts_restart_from_checkpoint(spark, odd, tmp_path):
     # a second run with the same checkpoint finds no new files and keeps the same counts
     reports.positions_per_route_hour_stream(spark, odd, out, ckpt, "vehicle_positions.parquet")
     assert sorted(map(tuple, spark.read.parquet(out).collect()), key=repr) == first
+
+
+@pytest.mark.parametrize("module, name", [
+    (alerts, "stream_delay_alerts"), (silence, "stream_silent_vehicles"),
+])
+def test_tables_that_are_folders_of_files(spark, odd, tmp_path, module, name):
+    for table in ("vehicle_positions", "vehicle_responses"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    job = getattr(module, f"{name}_job")
+    rows = job(spark, str(tmp_path))
+    assert rows.count() > 0
+    assert_same_rows(rows, expected_sql(name), odd)
