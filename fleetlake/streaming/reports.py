@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.feeds import array_length, first_error_message
 from fleetlake.schemas import POSITIONS_SCHEMA
+from fleetlake.sources.tables import read_table, table_source
 from fleetlake.streaming.ingest import ANY_AGE
 from fleetlake.workspace import scratch_path
 
@@ -80,9 +81,9 @@ def stream_positions_per_route_hour_job(spark: SparkSession, tables: str) -> Dat
 
 
 def stream_feed_errors_job(spark: SparkSession, tables: str) -> DataFrame:
-    schema = spark.read.parquet(f"{tables.rstrip('/')}/vehicle_responses.parquet").schema
+    schema = read_table(spark, tables, "vehicle_responses").schema
     output = scratch_path(spark, "feed-errors")
     feed_errors_stream(
-        spark, tables, schema, output, scratch_path(spark, "feed-errors-checkpoint"), "vehicle_responses.parquet"
+        spark, table_source(tables, "vehicle_responses"), schema, output, scratch_path(spark, "feed-errors-checkpoint")
     )
     return spark.read.parquet(output)
