@@ -72,10 +72,10 @@ def feed_errors_stream(
 
 
 def stream_positions_per_route_hour_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The tables folder read as a stream of its vehicle_positions files."""
+    """The files of the table vehicle_positions read as a stream."""
     output = scratch_path(spark, "route-hour-counts")
     positions_per_route_hour_stream(
-        spark, tables, output, scratch_path(spark, "route-hour-checkpoint"), "vehicle_positions.parquet"
+        spark, table_source(tables, "vehicle_positions"), output, scratch_path(spark, "route-hour-checkpoint")
     )
     return spark.read.parquet(output).select("route", "year", "month", "day", "hour", "position_count")
 

@@ -20,7 +20,7 @@ def test_running_counts_restart_from_checkpoint(spark, odd, tmp_path):
 
 
 @pytest.mark.parametrize("module, name", [
-    (reports, "stream_feed_errors"),
+    (reports, "stream_positions_per_route_hour"), (reports, "stream_feed_errors"),
     (alerts, "stream_delay_alerts"), (silence, "stream_silent_vehicles"),
 ])
 def test_tables_that_are_folders_of_files(spark, odd, tmp_path, module, name):
