@@ -235,3 +235,29 @@ def test_large_leaf_is_split_and_each_file_ordered(spark, tmp_path, monkeypatch)
         # one task may hold several parts of the leaf, each in order
         assert sum(a > b for a, b in zip(minutes, minutes[1:])) < 8
     assert sorted(r.vehicle_id for r in read_store(spark, f"{tmp_path}/store").collect()) == sorted(r[0] for r in rows)
+
+
+def test_small_folders_are_written_by_tasks(spark, pipeline_paths):
+    """Spark's own writer leaves a checksum beside every local file, and takes far longer where folders are many."""
+    root = pipeline_paths
+    _ingest(spark, root)
+    written = glob.glob(f"{root}/raw/year=*/**/*.txt", recursive=True) + glob.glob(f"{root}/store/year=*/**/*.parquet", recursive=True)
+    assert len(written) > 4
+    assert not glob.glob(f"{root}/raw/year=*/**/.*.crc", recursive=True) + glob.glob(f"{root}/store/year=*/**/.*.crc", recursive=True)
+
+
+def test_folders_of_another_writer_are_replaced(spark, pipeline_paths):
+    """A store and a document written by Spark itself, as other tools do."""
+    root = pipeline_paths
+    parts = ["year", "month", "day", "hour", "route"]
+    read_store(spark, f"{root}/store").write.partitionBy(*parts).parquet(f"{root}/other")
+    folder = f"{root}/raw/year=2026/month=03/day=02/hour=16/batch=b1"
+    spark.createDataFrame([("{}",)], "value string").write.mode("overwrite").text(folder)
+    retry = (9, "b1", dt.datetime(2026, 3, 2, 16, 40, tzinfo=dt.timezone.utc),  # made up for the test
+             {"vehicle": [_vehicle("8", "20260302 10:00", "20")], "error": None})
+    land_vehicle_responses(landed_vehicle_responses(spark.createDataFrame([retry], RESPONSES)), f"{root}/raw")
+    assert len(glob.glob(f"{folder}/*.txt")) == 1
+    ingest_pending(spark, f"{root}/raw", f"{root}/other", f"{root}/ledger", f"{root}/quarantine")
+    assert sorted((r.vehicle_id, r.route) for r in read_store(spark, f"{root}/other").collect()) == [
+        (1, "20"), (2, "66"), (3, "20"), (4, "72"), (8, "20"),
+    ]
