@@ -2,16 +2,18 @@ import datetime as dt
 import glob
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.plans.feeds import land_vehicle_responses, landed_vehicle_responses
-from fleetlake.plans.ingest import ingest_pending, list_landed_documents, list_manifests, unfinished_manifests
+from fleetlake.plans.ingest import ingest_pending, list_landed_documents, list_manifests, read_pending_documents, unfinished_manifests
 from fleetlake.schemas import POSITIONS_SCHEMA, VEHICLE_ENVELOPE
 from fleetlake.sources.jdbc import jdbc_ready
 from fleetlake.sources.store import read_ledger, read_store, write_store
+from tests.plans import plan_text
 
 RESPONSES = T.StructType([
     T.StructField("response_id", T.LongType()),
@@ -261,3 +263,23 @@ def test_folders_of_another_writer_are_replaced(spark, pipeline_paths):
     assert sorted((r.vehicle_id, r.route) for r in read_store(spark, f"{root}/other").collect()) == [
         (1, "20"), (2, "66"), (3, "20"), (4, "72"), (8, "20"),
     ]
+
+
+def test_documents_are_opened_by_their_keys(spark, pipeline_paths):
+    """Spark lists all folders of an hour before it reads a document, which takes far longer where they are many."""
+    root = pipeline_paths
+    pending = list_landed_documents(spark, list_manifests(spark, f"{root}/raw"))
+    documents = read_pending_documents(spark, f"{root}/raw", pending)
+    assert "MapInArrow" in plan_text(documents) and "Scan json" not in plan_text(documents)
+    assert documents.count() == 4
+
+
+def test_stream_finds_documents_by_their_manifests(spark, pipeline_paths, tmp_path):
+    """As many files are streamed as landings wrote manifests for, however many documents there are."""
+    from fleetlake.streaming.ingest import ingest_stream
+
+    root, checkpoint = pipeline_paths, tmp_path / "stream"
+    ingest_stream(spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine", str(checkpoint))
+    seen = "".join(path.read_text() for path in (checkpoint / "sources" / "0").glob("[0-9]*"))
+    assert "/_landed/" in seen and "batch=" not in seen
+    assert read_ledger(spark, f"{root}/ledger").count() == 4
