@@ -283,3 +283,15 @@ def test_stream_finds_documents_by_their_manifests(spark, pipeline_paths, tmp_pa
     seen = "".join(path.read_text() for path in (checkpoint / "sources" / "0").glob("[0-9]*"))
     assert "/_landed/" in seen and "batch=" not in seen
     assert read_ledger(spark, f"{root}/ledger").count() == 4
+
+
+def test_stored_rows_come_back_as_written(spark, tmp_path):
+    """Made-up routes that folder names escape, and leaves of several batches."""
+    rows = [_stored(i, hour, i % 60, route) for hour in (0, 23) for route in (None, "066", "a/b%c d", "x=1:2", "é+") for i in range(3)]
+    rows += [_stored(None, 0, 0, "20")] * 2 + [_stored(i, 5, i % 60, "big") for i in range(25_000)]
+    folder = str(tmp_path / "year=1" / "store")
+    write_store(spark.createDataFrame(rows, POSITIONS_SCHEMA), folder)
+    got = read_store(spark, folder)
+    assert "Scan parquet" not in plan_text(got)  # Spark would list and plan every leaf before it reads one
+    assert got.schema == POSITIONS_SCHEMA
+    assert Counter(map(tuple, got.collect())) == Counter(rows)
