@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from fleetlake.plans.feeds import land_vehicle_responses, landed_vehicle_responses
 from fleetlake.plans.ingest import ingest_pending, list_landed_documents, list_manifests, read_pending_documents, unfinished_manifests
+from fleetlake.plans.refresh import refresh_delay_marts
 from fleetlake.schemas import POSITIONS_SCHEMA, VEHICLE_ENVELOPE
 from fleetlake.sources.jdbc import jdbc_ready
 from fleetlake.sources.store import read_ledger, read_store, write_store
@@ -295,3 +296,11 @@ def test_stored_rows_come_back_as_written(spark, tmp_path):
     assert "Scan parquet" not in plan_text(got)  # Spark would list and plan every leaf before it reads one
     assert got.schema == POSITIONS_SCHEMA
     assert Counter(map(tuple, got.collect())) == Counter(rows)
+
+
+def test_refresh_reads_the_store_once(spark, pipeline_paths):
+    """The models and their tests use the rows several times."""
+    root = pipeline_paths
+    refresh_delay_marts(spark, f"{root}/raw", f"{root}/store", f"{root}/ledger", f"{root}/quarantine", "refreshed_once")
+    plan = plan_text(spark.table("stg_vehicle_positions"))
+    assert "Scan ExistingRDD" in plan and "MapInArrow" not in plan
