@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import decontaminate, exact_dedup, jobs, packing, quality, simhash
-from fleetlake.llm.common import temporary_tables, text_bytes, unused_name
+from fleetlake.llm.common import temporary_tables, text_bytes, unused_name, written
 from fleetlake.sources.tables import read_table
 from fleetlake.workspace import remove_folder, scratch_path
 
@@ -83,5 +83,7 @@ def _key(digest: Column) -> Column:
 def _without(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not among ``keys``."""
     own, other = unused_name(docs, "document"), unused_name(docs, "dropped")
-    dropped = keys.toDF(other).distinct().hint("shuffle_hash")
+    dropped = written(keys.toDF(other).distinct(), "dropped")
+    # few keys are sent to the texts, so that no text is shuffled
+    dropped = dropped.hint("broadcast" if dropped.count() <= decontaminate.BROADCAST_ROWS else "shuffle_hash")
     return docs.withColumn(own, key).join(dropped, F.col(own) == F.col(other), "left_anti").drop(own)

@@ -50,6 +50,8 @@ def find_benchmark_items(
         .filter("hits >= least_hits").select("doc_id", "item_id"), "candidates",
     )
     named = candidates.select(F.col("doc_id").alias("candidate")).distinct()
+    if candidates.count() <= BROADCAST_ROWS:  # then only the ids move, not the texts
+        named = F.broadcast(named)
     likely = docs.select("doc_id", "text").join(named, F.col("doc_id").eqNullSafe(F.col("candidate")), "left_semi")
     sought = own.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
     held = _shared(likely, sought, widths).select(F.col("doc_id").alias("holder"), F.col("shingle").alias("held"))

@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
+from fleetlake.llm import decontaminate
+from tests.plans import shuffles
 
 SCHEMA = "doc_id long, text string"
 
@@ -52,6 +54,20 @@ def test_benchmark_items_drop_only_the_texts_that_hold_them(spark, tmp_path):
     assert left(pipeline.drop_benchmark_items, spark, [*clean, (None, item), (7, f"x {item} y")], str(tmp_path)) == Counter(clean)
 
 
+def test_texts_stay_where_they_are_when_few_are_dropped(spark, sf001, monkeypatch):
+    """Even if Spark can't tell by itself that the dropped documents are few."""
+    monkeypatch.setattr("fleetlake.llm.decontaminate.written", lambda df, name: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+        for stage in (pipeline.drop_near_copies, pipeline.drop_benchmark_items):
+            assert not [columns for columns, _ in shuffles(stage(spark, docs, sf001)) if "text" in columns]
+        found = decontaminate.find_benchmark_items(docs, spark.read.parquet(f"{sf001}/benchmark.parquet"))
+        assert not [columns for columns, _ in shuffles(found) if "text" in columns]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in pipeline.STAGES[:-1]])
 def test_stages_keep_columns_of_any_name_and_take_empty_tables(spark, sf001, stage):
     names = "doc_id", "text", "digest", "_digest", "copied", "document", "dropped", "key", "kept", "score", "row", "_key", "_named"
