@@ -1,6 +1,7 @@
 """Jobs about places, spans of days and what held at a position's time. Rows are made up where no table is named."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,21 @@ def test_silences_are_raised_filled_and_kept_over_restarts(spark, tmp_path):
     assert arrive(3, "2026-03-03T15:00", ("1", "20260303 08:00")) == [(1, "01 08:00", "03 08:00"), (2, "01 09:00", None), (3, "02 08:00", None)]
     # a late report fills the silence of vehicle 1, up to a gap of exactly a day
     assert arrive(4, "2026-03-03T15:00", ("1", "20260302 07:59"), ("3", "20260302 09:01")) == [(1, "02 07:59", "03 08:00"), (2, "01 09:00", None)]
+
+
+def test_bunched_vehicles_shuffle_observations_once(spark, monkeypatch):
+    monkeypatch.setattr(places, "CELL", 2)  # most observations lie in several cells
+    at, metre = dt.datetime(2026, 3, 2, 10, 0), 180 / (3.141592653589793 * places.EARTH_RADIUS)
+    rows = [
+        position(2 * i + j, f"{i}", at + dt.timedelta(seconds=97 * i + 300 * j), lat=5 + (37 * i + 199.9 * j) * metre)
+        for i in range(200) for j in (0, 1)
+    ]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = places.bunched_vehicles(spark.createDataFrame(rows, POSITIONS_SCHEMA))
+        assert {r.vehicle_id: r.other_vehicle_id for r in found.collect()} == {i: i ^ 1 for i in range(400)}
+        final = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search(r"ReusedExchange.*Exchange hashpartitioning\(route", final)
