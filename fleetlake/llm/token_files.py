@@ -40,6 +40,8 @@ REMEMBERED = 200_000
 #: Marks the end of a word for the byte pair merges; no letter has this byte.
 WORD_END = "\x00"
 LAST_LATIN = "\u024f"
+#: Marks after a word are a token sequence of their own; an apostrophe may belong to the word.
+MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 FILES = "part int, file string, documents long, ids long"
 #: Bytes of text that are encoded, and of ids that are returned, at a time.
 TEXT_BYTES = BATCH_BYTES = 4 << 20
@@ -201,7 +203,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their token ids as little-endian 32-bit numbers.
 
     White space separates tokens and is dropped, so words are encoded once and
-    remembered, without the sentence marks after them. Texts that may hold a
+    remembered, without the marks after them. Texts that may hold a
     special token's string are encoded as a whole.
     """
     # a task has one core, and every further thread would keep memory of its own
@@ -210,17 +212,25 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    latin = _latin_words(json.loads(tokenizer_json)["model"])
+    model = json.loads(tokenizer_json)["model"]
+    latin = _latin_words(model)
+    last = np.zeros(max(model["vocab"].values()) + 1, bool)  # tokens that end a word
+    last[[number for token, number in model["vocab"].items() if token.endswith(model["end_of_word_suffix"])]] = True
     known: dict[bytes, bytes] = {}
 
     def learn(words: Iterable[bytes]) -> None:
-        others = []
+        simple, texts, others = [], [], []
         for word in words:
             text = word.decode("utf-8", "replace").lower()
             if text.isalpha() and max(text) <= LAST_LATIN:
-                known[word] = _packed_ids(latin.encode_ordinary(text + WORD_END))
+                simple.append(word)
+                texts.append(text + WORD_END)
             else:
                 others.append(word)
+        # all at once, then cut after the tokens that end a word
+        ids = np.array(latin.encode_ordinary("".join(texts)), "<u4")
+        data, ends = ids.tobytes(), ((np.flatnonzero(last[ids]) + 1) * ID_BYTES).tolist()
+        known.update((word, data[start:end]) for word, start, end in zip(simple, [0, *ends], ends))
         for at in range(0, len(others), 1000):
             some = others[at:at + 1000]
             texts = [word.decode("utf-8", "replace") for word in some]
@@ -235,10 +245,13 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
         plain = [not any(token in text for token in special) for text in lower]
         split = [text.split() if simple else [] for text, simple in zip(lower, plain)]
         new = set().union(*split).difference(known)
-        marked = {word for word in new if word[-1:] in b".,;:!?" and word[:-1].isalnum()}
-        learn({part for word in marked for part in (word[:-1], word[-1:]) if part not in known} | (new - marked))
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1:]]
+        marked = {}
+        for word in new:
+            if word[-1] in MARKS and (bare := word.rstrip(MARKS)) and bare.decode("utf-8", "replace").lower().isalpha():
+                marked[word] = bare, word[len(bare):]
+        learn({part for parts in marked.values() for part in parts if part not in known} | (new - marked.keys()))
+        for word, (bare, marks) in marked.items():
+            known[word] = known[bare] + known[marks]
         return [
             b"".join([known[word] for word in words]) if simple
             else _packed_ids(tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids)

@@ -50,6 +50,31 @@ def test_words_are_encoded_like_whole_texts(sf001):
     assert encode([t.encode() for t in texts]) == [ids_of(tokenizer, t)[:-4] for t in texts]
 
 
+def test_new_words_are_encoded_together(monkeypatch):
+    """Made-up words; what stands after a word is split from it only where the tokenizer does so too."""
+    calls, make = [], token_files._latin_words
+
+    class Counted:
+        def __init__(self, model):
+            self.words = make(model)
+
+        def encode_ordinary(self, text):
+            calls.append(text)
+            return self.words.encode_ordinary(text)
+
+    monkeypatch.setattr(token_files, "_latin_words", Counted)
+    pick, letters = random.Random(5), "aeinorst\u00e9\u00f1\u00df\u0416\u4e2d\u0130\u03a3"
+    marks = ["", "", ".", ",", "$$$", ".***", "!!", "'s", "'.", "-x", "\u201d.", "7.", "e\u0301.", "\u0301,", "\x00", "\x00.", "&\u0338"]
+    texts = [" ".join("".join(pick.choices(letters, k=pick.randint(0, 9))) + pick.choice(marks) for _ in range(40)) for _ in range(50)]
+    token_files.word_encoder.cache_clear()
+    with open(PATH, encoding="utf-8") as file:
+        found = word_encoder(file.read())([text.encode() for text in texts])
+    token_files.word_encoder.cache_clear()
+    tokenizer = Tokenizer.from_file(PATH)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(calls) == 1
+
+
 def test_planes_give_back_their_ids():
     make = random.Random(1)
     for n in (1, 5, 70_000):
